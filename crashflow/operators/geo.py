@@ -11,6 +11,16 @@ from crashflow.functions import geo
 # Beyond it the point-in-county join shuffles both sides on the cell instead.
 MAX_BROADCAST_CELLS = 200_000
 
+# Row counts of county-cell tables already measured in this process, by plan hash.
+_CELL_COUNTS: dict[tuple, int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if memo not in _CELL_COUNTS:
+        _CELL_COUNTS[memo] = df.count()
+    return _CELL_COUNTS[memo]
+
 
 def county_polygons(features: DataFrame) -> DataFrame:
     """One row per county feature with its shape as a list of polygons of rings."""
@@ -57,7 +67,7 @@ def locate_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude"
     a larger one is joined by shuffling both sides on the cell.
     """
     cells = county_cells(polygons, cell_size)
-    n_cells = cells.count()
+    n_cells = _row_count(cells)
     inv = 1.0 / cell_size
     px = F.floor(F.col(lon) * inv)
     py = F.floor(F.col(lat) * inv)

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 SALT = "__salt"
 
+# Hot keys already found in this process, by (plan hash, key, share, fraction).
+# A stale entry can only make a join less balanced, never change its rows.
+_FOUND: dict[tuple, list] = {}
+
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
              sample_fraction: float = 0.02, seed: int = 17) -> list:
@@ -25,15 +29,18 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
     the driver has a fixed bound whatever the data size. A sample decides
     only how the work is split, never which rows are returned.
     """
+    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, min_share, sample_fraction)
+    if memo in _FOUND:
+        return _FOUND[memo]
     limit = math.ceil(1 / min_share) + 1
     sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     # rollup adds a grand-total row (grouping id 1), which always sorts first.
     rows = (sampled.rollup(key).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
             .orderBy(F.desc("n"), F.desc("g")).limit(limit).collect())
     total = next((r["n"] for r in rows if r["g"] == 1), 0)
-    if total == 0:
-        return []
-    return [r[key] for r in rows if r["g"] == 0 and r["n"] >= min_share * total]
+    found = [r[key] for r in rows if r["g"] == 0 and r["n"] >= min_share * total] if total else []
+    _FOUND[memo] = found
+    return found
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
