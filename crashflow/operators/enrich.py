@@ -50,3 +50,23 @@ def combine(coordinates: DataFrame, collisions: DataFrame, on: str = "case_id")
 def with_both_coordinates(df: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Rows whose longitude and latitude are both not null (NaN and (0, 0) pass)."""
     return df.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+
+
+def register_views(**frames: DataFrame) -> None:
+    """Name frames (batch or streaming) as temporary views so SQL can query them."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+
+
+# The enrichment join in SQL over the views ``coordinates`` and ``collisions``,
+# with case_id once and the collision fields after the coordinates.
+COMBINE_VIEWS_SQL = """
+SELECT coordinates.case_id, coordinates.latitude, coordinates.longitude, collisions.* EXCEPT (case_id)
+FROM coordinates JOIN collisions ON coordinates.case_id = collisions.case_id
+"""
+
+
+def combine_sql(coordinates: DataFrame, collisions: DataFrame) -> DataFrame:
+    """The same join as ``combine``, written as SQL over registered views."""
+    register_views(coordinates=coordinates, collisions=collisions)
+    return coordinates.sparkSession.sql(COMBINE_VIEWS_SQL)

@@ -222,7 +222,10 @@ def reported_vs_located_county(spark: SparkSession, root: str) -> DataFrame:
     rows = located(spark, root, extra=("county_location",))
     pairs = rows.groupBy(F.col("county_location").alias("reported"), F.col("county_name").alias("located")) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    same = F.lower(F.trim(F.col("reported"))) == F.lower(F.trim(F.col("located")))
+    def norm(c):
+        return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+    same = norm("reported") == norm("located")
     return pairs.select("reported", "located", F.coalesce(same, F.lit(False)).alias("matches"), "rows")
 
 

@@ -57,5 +57,21 @@ def drop_first_column(df: DataFrame) -> DataFrame:
     return df.drop(df.columns[0])
 
 
-def with_columns_in_order(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])
+def scan_geojson(spark: SparkSession, path: str, name_property: str = "CountyName") -> DataFrame:
+    """Read a GeoJSON FeatureCollection file into the county-shape columns.
+
+    One row per feature: ``county_name`` from ``properties.<name_property>``,
+    ``geometry_type`` and the coordinate array kept as JSON text (the
+    coordinates are read as a string so Polygons and MultiPolygons, which
+    nest to different depths, share one column).
+    """
+    schema = (f"features array<struct<properties: struct<`{name_property}`: string>, "
+              "geometry: struct<type: string, coordinates: string>>>")
+    doc = spark.read.schema(schema).option("multiLine", "true").json(path)
+    features = doc.select(F.explode("features").alias("f"))
+    return features.select(
+        F.monotonically_increasing_id().alias("objectid"),
+        F.col(f"f.properties.`{name_property}`").alias("county_name"),
+        F.lit(None).cast("string").alias("county_code"),
+        F.col("f.geometry.type").alias("geometry_type"),
+        F.col("f.geometry.coordinates").alias("coordinates_json"))

@@ -75,3 +75,33 @@ def test_encode_json_round_trips(spark):
     back = df.select(encode_json("case_id", "latitude", "longitude").alias("v")) \
         .select(parse_json("v", COORDINATE_SCHEMA).alias("p")).select("p.*")
     assert [tuple(r) for r in back.collect()] == [("0001", None, -118.25)]
+
+
+def test_geojson_reader_matches_table_columns(spark, scratch):
+    from crashflow.operators.geo import county_polygons
+    from crashflow.sources.tables import scan_geojson
+    # A made-up two-county feature collection.
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"CountyName": "Square"},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}},
+        {"type": "Feature", "properties": {"CountyName": "Isles"},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[5, 5], [6, 5], [6, 6], [5, 5]]]]}}]}
+    path = f"{scratch}/counties.geojson"
+    with open(path, "w") as fh:
+        json.dump(doc, fh)
+    shapes = {r.county_name: r.polygons for r in county_polygons(scan_geojson(spark, path)).collect()}
+    assert shapes["Square"] == [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]]
+    assert shapes["Isles"][0][0][1] == [6.0, 5.0]
+
+
+def test_combine_sql_equals_combine(spark):
+    from crashflow.operators.enrich import combine, combine_sql
+    from crashflow.schemas import COLLISION_SCHEMA
+    coords = spark.createDataFrame([("A", 1.0, 2.0), ("A", None, 3.0), ("B", 0.0, 0.0), (None, 1.0, 1.0)],
+                                   COORDINATE_SCHEMA)
+    row = {f.name: None for f in COLLISION_SCHEMA.fields}
+    collisions = spark.createDataFrame([{**row, "case_id": c, "distance": 5} for c in ["A", "A", "A", "C", None]],
+                                       COLLISION_SCHEMA)
+    a = sorted(str(r) for r in combine(coords, collisions).collect())
+    b = sorted(str(r) for r in combine_sql(coords, collisions).collect())
+    assert a == b and len(a) == 6
