@@ -88,11 +88,12 @@ def locate_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude"
 
 def counts_per_county(located: DataFrame, counties: DataFrame) -> DataFrame:
     """Located rows per county: every county listed (0 when empty), plus one
-    row with a null name for rows in no county, if there are any."""
+    row with a null name for rows in no county, if there are any.
+
+    One full outer join of the per-county counts with the county names: the
+    null-name group matches no county and comes through on its own.
+    """
     per = located.groupBy("county_name").agg(F.count(F.lit(1)).alias("collisions"))
     names = counties.select("county_name").distinct()
-    listed = names.join(per, "county_name", "left").select(
+    return names.join(per, "county_name", "full_outer").select(
         "county_name", F.coalesce(F.col("collisions"), F.lit(0)).cast("bigint").alias("collisions"))
-    outside = per.where(F.col("county_name").isNull())
-    return listed.unionByName(outside)
-

@@ -20,18 +20,21 @@ def orphan_child_rows(parties: DataFrame, victims: DataFrame, collisions: DataFr
 def repeated_case_ids(collisions: DataFrame) -> DataFrame:
     """Case ids held by two or more collision reports, and how the copies differ.
 
-    distinct_reports compares all columns null-safely: a hash of the whole
-    row would risk collisions, so the full row is grouped on directly; both
-    aggregations pre-aggregate on each task before the shuffle.
+    Repeated ids are found on the case_id column alone; only their rows (a
+    small share) go through the wide all-column grouping that counts
+    distinct reports, comparing every column with null equal to null.
     """
-    per_row = collisions.groupBy(*collisions.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return (per_row.groupBy("case_id").agg(
-        F.sum("__n").cast("bigint").alias("reports"),
+    repeated = (collisions.groupBy("case_id").agg(F.count(F.lit(1)).alias("reports"))
+                .where(F.col("reports") >= 2))
+    copies = collisions.join(repeated.select("case_id"), "case_id", "left_semi")
+    per_row = copies.groupBy(*collisions.columns).agg(F.count(F.lit(1)).alias("__n"))
+    differ = per_row.groupBy("case_id").agg(
         F.count(F.lit(1)).alias("distinct_reports"),
         F.count_distinct("process_date").alias("process_dates"),
         F.min("process_date").alias("first_process_date"),
         F.max("process_date").alias("last_process_date"))
-        .where(F.col("reports") >= 2))
+    return repeated.join(differ, "case_id").select(
+        "case_id", "reports", "distinct_reports", "process_dates", "first_process_date", "last_process_date")
 
 
 def party_count_mismatches(collisions: DataFrame, parties: DataFrame) -> DataFrame:

@@ -29,11 +29,12 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
     the driver has a fixed bound whatever the data size. A sample decides
     only how the work is split, never which rows are returned.
     """
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), key, min_share, sample_fraction)
+    keys = df.select(key)
+    memo = (df.sparkSession.sparkContext.applicationId, keys.semanticHash(), min_share, sample_fraction)
     if memo in _FOUND:
         return _FOUND[memo]
     limit = math.ceil(1 / min_share) + 1
-    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    sampled = keys.where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
     # rollup adds a grand-total row (grouping id 1), which always sorts first.
     rows = (sampled.rollup(key).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
             .orderBy(F.desc("n"), F.desc("g")).limit(limit).collect())

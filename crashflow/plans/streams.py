@@ -8,6 +8,8 @@ in production the same builders run until stopped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +64,16 @@ _INGEST = {
 
 def ingest(spark: SparkSession, root: str, transport: Transport, topics: list[str] | None = None) -> None:
     """Publish recent collisions, their parties and victims, and the cleaned
-    coordinates, each to its own topic; returns once all have been written."""
-    for topic in topics or list(_INGEST):
-        publish_table(_INGEST[topic](spark, root), transport, topic)
+    coordinates, each to its own topic; returns once all have been written.
+
+    The topics are written by concurrent Spark jobs that share the cluster;
+    any failure is raised after all have finished.
+    """
+    chosen = topics or list(_INGEST)
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        futures = [pool.submit(publish_table, _INGEST[t](spark, root), transport, t) for t in chosen]
+        for f in futures:
+            f.result()
 
 
 def _publish_one(spark: SparkSession, root: str, topic: str) -> DataFrame:
