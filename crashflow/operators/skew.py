@@ -30,7 +30,10 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
     only how the work is split, never which rows are returned.
     """
     keys = df.select(key)
-    memo = (df.sparkSession.sparkContext.applicationId, keys.semanticHash(), min_share, sample_fraction)
+    # The optimised plan's hash: projections collapse, so any selection of
+    # the same table's key column shares one sample.
+    plan_hash = keys._jdf.queryExecution().optimizedPlan().semanticHash()
+    memo = (df.sparkSession.sparkContext.applicationId, plan_hash, min_share, sample_fraction)
     if memo in _FOUND:
         return _FOUND[memo]
     limit = math.ceil(1 / min_share) + 1

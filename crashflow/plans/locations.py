@@ -237,7 +237,8 @@ def makes_by_county(spark: SparkSession, root: str) -> DataFrame:
     """
     places = located(spark, root).select("case_id", "county_name").distinct()
     parties = counted_parties(spark, root).select("id", "case_id", "vehicle_make")
-    joined = salted_join(parties, places, "case_id", "inner", hot_keys(parties, "case_id"))
+    hot = hot_keys(table(spark, root, "parties"), "case_id")
+    joined = salted_join(parties, places, "case_id", "inner", hot)
     return joined.groupBy("county_name", "vehicle_make").agg(F.count(F.lit(1)).alias("parties"))
 
 
