@@ -1,0 +1,137 @@
+"""Read a SQLite table in parallel: a Spark Python data source split by rowid ranges.
+
+Every task opens the database file read-only and reads its own slice of
+``rowid`` values, so the file must sit on storage every executor can read.
+Tables without a rowid (``WITHOUT ROWID``) and views need ``split_column``,
+an integer column to range over instead.
+
+    register(spark)
+    df = (spark.read.format("sqlite").schema(COLLISION_SCHEMA)
+          .option("path", "/shared/collisions.sqlite").option("table", "collisions")
+          .option("partitions", 64).load())
+"""
+
+from __future__ import annotations
+
+import sqlite3
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+FETCH_ROWS = 10_000
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _spark_type(declared: str):
+    """SQLite's type-affinity rules, mapped to Spark types."""
+    d = (declared or "").upper()
+    if "INT" in d:
+        return LongType()
+    if any(t in d for t in ("REAL", "FLOA", "DOUB")):
+        return DoubleType()
+    return StringType()
+
+
+class RowRange(InputPartition):
+    def __init__(self, low: int, high: int):
+        self.low, self.high = low, high
+
+
+class SqliteSource(DataSource):
+    """``format("sqlite")`` with options path, table, partitions and split_column."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self) -> StructType:
+        with _connect(self.options["path"]) as con:
+            cols = con.execute(f"PRAGMA table_info({_quote(self.options['table'])})").fetchall()
+        return StructType([StructField(c[1], _spark_type(c[2]), True) for c in cols])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SqliteReader(self.options, schema)
+
+
+class SqliteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.table = options["table"]
+        self.partitions_wanted = int(options.get("partitions", "1"))
+        split = options.get("split_column")
+        self.split = _quote(split) if split else "rowid"
+        self.schema = schema
+
+    def partitions(self) -> list[RowRange]:
+        with _connect(self.path) as con:
+            low, high = con.execute(
+                f"SELECT min({self.split}), max({self.split}) FROM {_quote(self.table)}").fetchone()
+        if low is None:
+            return [RowRange(0, -1)]
+        n = max(1, min(self.partitions_wanted, high - low + 1))
+        step = (high - low + 1 + n - 1) // n
+        return [RowRange(low + i * step, min(high, low + (i + 1) * step - 1)) for i in range(n)]
+
+    def read(self, partition: RowRange):
+        cols = ", ".join(_quote(f.name) for f in self.schema.fields)
+        casts = [_caster(f.dataType) for f in self.schema.fields]
+        with _connect(self.path) as con:
+            cur = con.execute(f"SELECT {cols} FROM {_quote(self.table)} WHERE {self.split} BETWEEN ? AND ?",
+                              (partition.low, partition.high))
+            while True:
+                rows = cur.fetchmany(FETCH_ROWS)
+                if not rows:
+                    break
+                for row in rows:
+                    yield tuple(c(v) for c, v in zip(casts, row))
+
+
+def _caster(data_type):
+    """Coerce a SQLite value to the declared Spark type; unusable values become null."""
+    name = data_type.typeName()
+    if name in ("integer", "long"):
+        def to_int(v):
+            if v is None or isinstance(v, int):
+                return v
+            try:
+                f = float(v)
+            except (TypeError, ValueError):
+                return None
+            return int(f) if f.is_integer() else None
+        return to_int
+    if name in ("double", "float"):
+        def to_float(v):
+            try:
+                return None if v is None else float(v)
+            except (TypeError, ValueError):
+                return None
+        return to_float
+    if name == "string":
+        return lambda v: v if v is None or isinstance(v, str) else str(v)
+    return lambda v: v
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``spark.read.format("sqlite")`` available in this session."""
+    spark.dataSource.register(SqliteSource)
+
+
+def scan_sqlite(spark: SparkSession, path: str, table: str, schema: StructType | None = None,
+                partitions: int = 8, split_column: str | None = None) -> DataFrame:
+    """Read ``table`` from the SQLite file at ``path`` in ``partitions`` parallel slices."""
+    register(spark)
+    reader = spark.read.format("sqlite").option("path", path).option("table", table) \
+        .option("partitions", str(partitions))
+    if split_column:
+        reader = reader.option("split_column", split_column)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load()
