@@ -112,7 +112,7 @@ def test_sqlite_source_reads_every_row_in_slices(spark, scratch):
 
     from crashflow.operators.extract import recent_collisions
     from crashflow.sources.sqlite import scan_sqlite
-    path = f"{scratch}/switches.sqlite"
+    path = f"{scratch}/collisions.sqlite"
     con = sqlite3.connect(path)
     con.execute("CREATE TABLE collisions (case_id TEXT, distance INTEGER, postmile REAL, process_date TEXT)")
     # Made-up reports, with a leading-zero id, a 19-digit id and nulls.
