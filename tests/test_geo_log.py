@@ -67,6 +67,7 @@ def test_grid_cells_use_decimal_text(spark):
 
 
 def _log(spark):
+    # A made-up log with a null value, a non-object value and a key 'None'.
     rows = [("COORDINATES", 0, 0, b"A", b'{"case_id": "A", "latitude": 1.0}'),
             ("COORDINATES", 0, 1, b"None", b'{"case_id": "B"}'),
             ("COORDINATES", 0, 2, None, b"[1]"),

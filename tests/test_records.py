@@ -10,6 +10,7 @@ from crashflow.schemas import COORDINATE_SCHEMA
 
 
 def test_to_text_replaces_invalid_bytes_like_python(spark):
+    # Deliberately corrupted byte strings, made up for the test.
     samples = [b'{"a": "x\xffy"}', b"\xe2\x82", b"\xc0\xaf", b"", None, "ÉLAN".encode()]
     df = spark.createDataFrame([(b,) for b in samples], "v binary").select(to_text("v").alias("t"))
     got = [r.t for r in df.collect()]
@@ -41,6 +42,7 @@ def test_clean_coordinates_drops_first_column_whatever_its_name(spark):
 
 
 def test_parse_json_is_permissive(spark):
+    # Made-up message values, some deliberately malformed.
     values = ['{"case_id": 3, "latitude": "1.5", "longitude": NaN}', '{"CASE_ID": "x", "latitude": 2.0}',
               '{"case_id": "a", "case_id": "b"}', "[1, 2]", "", None, '{"case_id": 10.0, "extra": 1}',
               '{"case_id": "z", "latitude": 5']
@@ -55,6 +57,7 @@ def test_parse_json_is_permissive(spark):
 
 
 def test_is_json_object(spark):
+    # Made-up values, some deliberately malformed.
     values = ['{"a": 1}', '{"latitude": NaN}', "{}", '{"distance": 5.0, "n": "x"}', "[{}]", "", None, "nope",
               '{"a": 1, "b":', '"text"', "5"]
     df = spark.createDataFrame([(v,) for v in values], "v string")

@@ -37,6 +37,7 @@ def _combined_bag(df):
 
 def test_combine_stream_equals_batch_across_restart(spark, scratch):
     logdir = f"{scratch}/log"
+    # Made-up messages; "not json" is a deliberately corrupted value.
     # Run 1: coordinates for A and B, a collision for A. Run 2: collisions for B and A again.
     _write_log(spark, logdir, [("COORDINATES", 0, "A", _coord("A", 34.0, -118.0)),
                                ("COORDINATES", 1, "B", _coord("B", 35.0, -119.0)),
@@ -71,6 +72,7 @@ def test_combined_value_has_75_fields_case_id_once(spark):
 
 def test_archive_caps_lines_per_file_and_resumes(spark, scratch):
     logdir = f"{scratch}/log"
+    # Made-up party messages plus one deliberately non-object value.
     _write_log(spark, logdir, [("PARTIES", i, str(i), json.dumps({"id": i})) for i in range(7)]
                + [("PARTIES", 7, "7", "[1]")], "p1")
     out, ck = f"{scratch}/archive", f"{scratch}/ck"
@@ -111,7 +113,10 @@ def test_collections_replay_adds_nothing_and_new_checkpoint_keeps_documents(spar
 
 def test_streaming_make_counts_restart_equals_batch(spark, scratch):
     logdir = f"{scratch}/log"
-    party = lambda make: json.dumps({"id": 1, "vehicle_make": make})
+    def party(make):
+        return json.dumps({"id": 1, "vehicle_make": make})
+
+    # Made-up messages; "{bad" is deliberately truncated JSON.
     _write_log(spark, logdir, [("PARTIES", 0, "1", party("Ardent")), ("PARTIES", 1, "2", party("ARDENT")),
                                ("PARTIES", 2, "3", json.dumps({"id": 3})), ("PARTIES", 3, "4", "{bad")], "p1")
     changes, ck = f"{scratch}/changes", f"{scratch}/ck"
@@ -130,7 +135,9 @@ def test_streaming_make_counts_restart_equals_batch(spark, scratch):
 
 def test_recent_party_messages_wait_for_their_collision(spark, scratch):
     logdir = f"{scratch}/log"
-    party = lambda cid: json.dumps({"id": 1, "case_id": cid})
+    def party(cid):
+        return json.dumps({"id": 1, "case_id": cid})
+
     _write_log(spark, logdir, [("PARTIES", 0, "1", party("A")), ("PARTIES", 1, "2", party("B")),
                                ("COLLISIONS", 0, "B", _coll("B", "2018-01-01"))], "p1")
     out, ck = f"{scratch}/rows", f"{scratch}/ck"
