@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from crashflow.functions import geo
 
-# Largest number of (county, grid cell) rows shipped whole to every task.
-# Beyond it the point-in-county join shuffles both sides on the cell instead.
-MAX_BROADCAST_CELLS = 200_000
+# Largest number of ring edges, summed over all (county, grid cell) rows, that
+# may be shipped whole to every task (about 40 bytes each). Beyond it the
+# point-in-county join shuffles both sides on the cell instead.
+MAX_BROADCAST_EDGES = 2_000_000
 
-# Row counts of county-cell tables already measured in this process, by plan hash.
-_CELL_COUNTS: dict[tuple, int] = {}
+# Edge totals of county-cell tables already measured in this process, by plan hash.
+_EDGE_TOTALS: dict[tuple, int] = {}
 
 
-def _row_count(df: DataFrame) -> int:
-    memo = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if memo not in _CELL_COUNTS:
-        _CELL_COUNTS[memo] = df.count()
-    return _CELL_COUNTS[memo]
+def _edge_total(cells: DataFrame) -> int:
+    memo = (cells.sparkSession.sparkContext.applicationId,
+            cells._jdf.queryExecution().optimizedPlan().semanticHash())
+    if memo not in _EDGE_TOTALS:
+        total = cells.agg(F.sum(F.size("edges") + F.lit(1)).alias("n")).first()["n"]
+        _EDGE_TOTALS[memo] = int(total or 0)
+    return _EDGE_TOTALS[memo]
 
 
 def county_polygons(features: DataFrame) -> DataFrame:
@@ -43,31 +46,40 @@ def county_extent(polygons: DataFrame) -> DataFrame:
 
 
 def county_cells(polygons: DataFrame, cell_size: float = 0.5) -> DataFrame:
-    """Each county's edges, repeated for every grid cell its bounding box touches.
+    """Each county's edges for every grid cell its bounding box touches.
 
     Joining points to this table on their cell leaves only the few counties
     whose box covers the point as candidates for the exact crossing test.
+    Each row keeps only the edges whose latitude range overlaps the cell's
+    latitude band: any edge that the eastward ray from a point in the band
+    crosses is among them, so the test's answer is unchanged.
     """
     b = geo.bounds("polygons")
-    shapes = polygons.select("county_name", geo.edges("polygons").alias("edges"),
+    shapes = polygons.select("county_name", geo.edges("polygons").alias("all_edges"),
                              *[b[k].alias(k) for k in ("west", "east", "south", "north")])
     inv = 1.0 / cell_size
-    return (shapes
-            .withColumn("cell_x", F.explode(F.sequence(F.floor(F.col("west") * inv), F.floor(F.col("east") * inv))))
-            .withColumn("cell_y", F.explode(F.sequence(F.floor(F.col("south") * inv), F.floor(F.col("north") * inv)))))
+    cells = (shapes
+             .withColumn("cell_x", F.explode(F.sequence(F.floor(F.col("west") * inv), F.floor(F.col("east") * inv))))
+             .withColumn("cell_y", F.explode(F.sequence(F.floor(F.col("south") * inv), F.floor(F.col("north") * inv)))))
+    band_low = F.col("cell_y") * F.lit(cell_size)
+    band_high = (F.col("cell_y") + 1) * F.lit(cell_size)
+    in_band = F.filter("all_edges", lambda e: (F.least(e["y1"], e["y2"]) <= band_high)
+                       & (F.greatest(e["y1"], e["y2"]) >= band_low))
+    return cells.withColumn("edges", in_band).drop("all_edges")
 
 
 def locate_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude", lat: str = "latitude",
-                  cell_size: float = 0.5, max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+                  cell_size: float = 0.5, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
     """Add ``county_name``: the county shape containing each point, null when none.
 
     Every input row comes out once, repeats kept. Points are matched to
     counties by grid cell, then by bounding box and the even-odd crossing
-    test. The county table is broadcast only after its row count is checked;
-    a larger one is joined by shuffling both sides on the cell.
+    test. The county table is broadcast only after its total edge count is
+    checked against ``max_broadcast_edges``; a larger one is joined by
+    shuffling both sides on the cell.
     """
     cells = county_cells(polygons, cell_size)
-    n_cells = _row_count(cells)
+    n_edges = _edge_total(cells)
     inv = 1.0 / cell_size
     px = F.floor(F.col(lon) * inv)
     py = F.floor(F.col(lat) * inv)
@@ -76,7 +88,7 @@ def locate_points(points: DataFrame, polygons: DataFrame, lon: str = "longitude"
                          F.col("county_name").alias("__county"), F.col("edges").alias("__edges"),
                          F.col("west").alias("__w"), F.col("east").alias("__e"),
                          F.col("south").alias("__s"), F.col("north").alias("__n"))
-    if n_cells <= max_broadcast_cells:
+    if n_edges <= max_broadcast_edges:
         right = F.broadcast(right)
     cond = ((keyed["__cx"] == right["__cx"]) & (keyed["__cy"] == right["__cy"])
             & (F.col(lon) >= F.col("__w")) & (F.col(lon) <= F.col("__e"))

@@ -42,7 +42,7 @@ def test_point_in_square_with_hole(spark):
 def test_located_rows_keep_repeats_and_shuffle_path_agrees(spark):
     pts = spark.createDataFrame([(0.5, 0.5)] * 3 + [(2.0, 2.0)], "longitude double, latitude double")
     broadcast = sorted(str(r) for r in locate_points(pts, shapes(spark)).collect())
-    shuffled = sorted(str(r) for r in locate_points(pts, shapes(spark), max_broadcast_cells=0).collect())
+    shuffled = sorted(str(r) for r in locate_points(pts, shapes(spark), max_broadcast_edges=0).collect())
     assert broadcast == shuffled and len(broadcast) == 4
 
 
