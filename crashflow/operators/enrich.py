@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashflow.functions.records import parse_decimal
+from crashflow.operators.skew import salted_join
 from crashflow.schemas import COLLISION_SCHEMA
 
 
@@ -35,15 +36,18 @@ def combined_columns() -> list[str]:
     return ["case_id", "latitude", "longitude"] + [f for f in COLLISION_SCHEMA.fieldNames() if f != "case_id"]
 
 
-def combine(coordinates: DataFrame, collisions: DataFrame, on: str = "case_id") -> DataFrame:
+def combine(coordinates: DataFrame, collisions: DataFrame, on: str = "case_id",
+            hot: list | None = None, buckets: int = 32) -> DataFrame:
     """Inner equi-join of coordinates to collisions on the exact ``case_id`` text.
 
     A case id with m coordinate rows and n collision rows gives m x n rows;
     rows with null latitude or longitude survive; null ids never match. The
     result has 75 columns with ``case_id`` once. The same code serves batch
     frames and two streams (a symmetric hash join with unbounded state).
+    Coordinates of ``hot`` case ids are spread over ``buckets`` tasks, with
+    those ids' collision rows copied to each.
     """
-    joined = coordinates.join(collisions, on, "inner")
+    joined = salted_join(coordinates, collisions, on, "inner", hot, buckets)
     return joined.select(*combined_columns())
 
 

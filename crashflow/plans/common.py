@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashflow.operators.enrich import clean_coordinates, combine, with_both_coordinates
 from crashflow.operators.extract import recent_collisions
 from crashflow.operators.geo import county_polygons, locate_points
+from crashflow.operators.skew import hot_keys
 from crashflow.sources.tables import read_table
 
 
@@ -24,7 +25,8 @@ def recent(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_batch(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned coordinates joined to recent collisions: 75 columns, case_id once."""
-    return combine(cleaned_coordinates(spark, root), recent(spark, root))
+    hot = hot_keys(table(spark, root, "coordinates_csv"), "case_id")
+    return combine(cleaned_coordinates(spark, root), recent(spark, root), hot=hot)
 
 
 def points(spark: SparkSession, root: str) -> DataFrame:

@@ -17,14 +17,16 @@ from crashflow.functions.records import is_json_object, to_records, to_text
 from crashflow.operators.enrich import clean_coordinates, with_both_coordinates
 from crashflow.operators.extract import recent_children, recent_collisions
 from crashflow.operators.geo import locate_points
+from crashflow.operators.log import parse_messages
 from crashflow.operators.reports import cap_rows, count_by, top_k
+from crashflow.operators.skew import hot_keys
 from crashflow.plans.common import polygons, table
 from crashflow.schemas import (COLLISIONS_TOPIC, COMBINED_TOPIC, COORDINATES_TOPIC, PARTIES_TOPIC, VICTIMS_TOPIC)
 from crashflow.session import run_folder
 from crashflow.sinks import serving
 from crashflow.sinks.topics import publish_stream, publish_table
 from crashflow.sources.tables import table_path
-from crashflow.sources.topics import (Transport, read_log_stream, read_topics, read_topics_stream,
+from crashflow.sources.topics import (Transport, read_log, read_log_stream, read_topics, read_topics_stream,
                                       records_text)
 from crashflow.streaming import jobs
 
@@ -113,11 +115,20 @@ def ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- enrichment
 
 def start_combine(spark: SparkSession, log_path: str, transport: Transport, checkpoint: str,
-                  available_now: bool = True):
+                  available_now: bool = True, hot: list | None = None):
     """Start the enrichment stream: both topics of the log from the earliest
-    offset, joined on the payload's case_id, published to the combined topic."""
+    offset, joined on the payload's case_id, published to the combined topic.
+
+    Coordinate case ids that already hold a large share of the log when the
+    job starts (or the ``hot`` ids given) are salted in the join. A restart
+    on an existing checkpoint must pass the same list, since the salt is
+    part of the join state's key.
+    """
+    if hot is None:
+        snapshot = parse_messages(read_log(spark, log_path), COORDINATES_TOPIC)
+        hot = hot_keys(snapshot, "case_id")
     log = read_log_stream(spark, log_path)
-    return publish_stream(jobs.combine_log(log), transport, COMBINED_TOPIC, checkpoint, available_now)
+    return publish_stream(jobs.combine_log(log, hot), transport, COMBINED_TOPIC, checkpoint, available_now)
 
 
 def run_combine(spark: SparkSession, root: str) -> tuple[Transport, str]:
@@ -230,7 +241,8 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
     ingest(spark, root, transport)
 
     topics_in = read_topics_stream(spark, transport, [COLLISIONS_TOPIC, COORDINATES_TOPIC])
-    publish_stream(jobs.combine_log(topics_in), transport, COMBINED_TOPIC,
+    hot = hot_keys(parse_messages(read_topics(spark, transport, [COORDINATES_TOPIC]), COORDINATES_TOPIC), "case_id")
+    publish_stream(jobs.combine_log(topics_in, hot), transport, COMBINED_TOPIC,
                    f"{out}/_checkpoints/combine", available_now=True).awaitTermination()
 
     stored = read_topics_stream(spark, transport, STORED_TOPICS).select(

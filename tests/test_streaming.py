@@ -47,7 +47,8 @@ def test_combine_stream_equals_batch_across_restart(spark, scratch):
     ck = f"{scratch}/ck"
 
     def run():
-        stream = jobs.combine_log(read_log_stream(spark, logdir))
+        # "A" is treated as a hot id: its rows and state are salted in the stream only.
+        stream = jobs.combine_log(read_log_stream(spark, logdir), hot=["A"])
         publish_stream(stream, transport, "COMBINED", ck, available_now=True).awaitTermination()
 
     run()
