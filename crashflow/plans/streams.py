@@ -229,14 +229,13 @@ def map_points_from_log(spark: SparkSession, root: str, n: int = 10_000) -> Data
         .select("longitude", "latitude")
 
 
-def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole chain once and report the row count of every output.
+def refresh(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Run the whole chain once under ``out`` and return every output.
 
     Ingest the tables to topics; run the enrichment stream over those
     topics; archive and store the combined, party and victim topics; then
     compute both dashboard reports from the serving tables.
     """
-    out = run_folder(spark, "refresh")
     transport = Transport("parquet", f"{out}/topics")
     ingest(spark, root, transport)
 
@@ -254,22 +253,27 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
                              f"refresh_store_{out.rsplit('-', 1)[-1]}", available_now=True).awaitTermination()
 
     parties = serving.read_collection(spark, f"{out}/store", PARTIES_TOPIC)
-    top = top_k(count_by(parties.where(F.col("vehicle_make").isNotNull()), "vehicle_make"), "vehicle_make", 10)
     combined = serving.read_collection(spark, f"{out}/store", COMBINED_TOPIC)
-    pts = cap_rows(with_both_coordinates(combined), 10_000, ["case_id", "longitude", "latitude"])
-    outputs = {
+    victims = serving.read_collection(spark, f"{out}/store", VICTIMS_TOPIC)
+    return {
         "topic_records": read_topics(spark, transport, list(_INGEST)),
         "combined_records": read_topics(spark, transport, [COMBINED_TOPIC]),
         "archived_lines": serving.read_archive(spark, f"{out}/archive"),
-        "stored_documents": parties.select("_id").unionByName(combined.select("_id")).unionByName(
-            serving.read_collection(spark, f"{out}/store", VICTIMS_TOPIC).select("_id")),
-        "top_makes": top,
-        "map_points": pts,
+        "stored_documents": parties.select("_id").unionByName(combined.select("_id"))
+        .unionByName(victims.select("_id")),
+        "top_makes": top_k(count_by(parties.where(F.col("vehicle_make").isNotNull()), "vehicle_make"),
+                           "vehicle_make", 10),
+        "map_points": cap_rows(with_both_coordinates(combined), 10_000, ["case_id", "longitude", "latitude"])
+        .select("longitude", "latitude"),
     }
+
+
+def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole chain once and report the row count of every output."""
+    outputs = refresh(spark, root, run_folder(spark, "refresh"))
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
               for name, df in outputs.items()]
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
     return result
-

@@ -155,3 +155,16 @@ def test_recent_party_messages_wait_for_their_collision(spark, scratch):
     offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
     assert offsets == [0, 2]
     assert os.path.isdir(ck)
+
+
+def test_refresh_reports_equal_the_table_reports(spark, data_dir, scratch):
+    from crashflow.plans import locations, makes
+    from crashflow.plans.streams import refresh
+    root = f"{data_dir}/sf0.001"
+    outputs = refresh(spark, root, f"{scratch}/refresh")
+    assert [tuple(r) for r in outputs["top_makes"].collect()] == \
+        [tuple(r) for r in makes.top_vehicle_makes(spark, root).collect()]
+    assert Counter(tuple(r) for r in outputs["map_points"].collect()) == \
+        Counter(tuple(r) for r in locations.map_points(spark, root).collect())
+    stored = outputs["stored_documents"].collect()
+    assert len(stored) == len({r._id for r in stored}) == outputs["archived_lines"].count()
