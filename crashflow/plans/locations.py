@@ -17,7 +17,7 @@ from crashflow.operators.reports import cap_rows, count_by
 from crashflow.operators.skew import hot_keys, salted_join
 from crashflow.plans.common import (cleaned_coordinates, combined_batch, located, points, polygons, recent,
                                     table)
-from crashflow.plans.makes import counted_parties
+from crashflow.plans.makes import COUNTED_PARTIES_SQL, counted_parties
 
 # Coordinates text parsed as a finite decimal number, or null.
 _DECIMAL = r"'^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$'"
@@ -112,6 +112,74 @@ WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL
   AND (c.longitude < e.west OR c.longitude > e.east OR c.latitude < e.south OR c.latitude > e.north)
 """
 
+# The even-odd test over every ring edge of every county, for one set of points
+# ``pts(rid, longitude, latitude)``: a point is in the county whose edges its
+# eastward ray crosses an odd number of times.
+_EDGES_CTE = """
+poly AS (
+  SELECT county_name,
+         CAST(CASE WHEN geometry_type = 'Polygon' THEN '[' || coordinates_json || ']'
+                   ELSE coordinates_json END AS DOUBLE[][][][]) AS polygons
+  FROM county_features),
+rings AS (SELECT county_name, unnest(flatten(polygons)) AS ring FROM poly),
+idx AS (SELECT county_name, ring, unnest(range(1, len(ring) + 1)) AS i FROM rings),
+edges AS (SELECT county_name, ring[i][1] AS x1, ring[i][2] AS y1,
+                 ring[CASE WHEN i = len(ring) THEN 1 ELSE i + 1 END][1] AS x2,
+                 ring[CASE WHEN i = len(ring) THEN 1 ELSE i + 1 END][2] AS y2 FROM idx),
+hits AS (
+  SELECT p.rid, e.county_name FROM pts p JOIN edges e
+    ON (e.y1 > p.latitude) <> (e.y2 > p.latitude)
+   AND CASE WHEN (e.y1 > p.latitude) <> (e.y2 > p.latitude)
+            THEN e.x1 + (p.latitude - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1) END > p.longitude
+  GROUP BY p.rid, e.county_name HAVING count(*) % 2 = 1),
+placed AS (SELECT p.*, h.county_name FROM pts p LEFT JOIN hits h USING (rid))
+"""
+
+LOCATE_COLLISION_COUNTY_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS rid, * FROM ({COLLISION_POINTS_SQL}) c),
+{_EDGES_CTE}
+SELECT case_id, longitude, latitude, county_name FROM placed
+"""
+
+COLLISIONS_PER_COUNTY_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS rid, * FROM ({COLLISION_POINTS_SQL}) c),
+{_EDGES_CTE},
+per AS (SELECT county_name, count(*) AS collisions FROM placed GROUP BY county_name)
+SELECT f.county_name, coalesce(per.collisions, 0) AS collisions
+FROM (SELECT DISTINCT county_name FROM county_features) f LEFT JOIN per USING (county_name)
+UNION ALL
+SELECT county_name, collisions FROM per WHERE county_name IS NULL
+"""
+
+COUNTY_SEVERITY_COUNTS_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS rid, longitude, latitude, collision_severity
+             FROM ({COMBINE_BATCH_SQL}) b WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+{_EDGES_CTE}
+SELECT county_name, collision_severity, count(*) AS collisions FROM placed
+GROUP BY county_name, collision_severity
+"""
+
+REPORTED_VS_LOCATED_COUNTY_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS rid, longitude, latitude, county_location
+             FROM ({COMBINE_BATCH_SQL}) b WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+{_EDGES_CTE}
+SELECT county_location AS reported, county_name AS located,
+       coalesce(lower(regexp_replace(county_location, '^\\s+|\\s+$', '', 'g'))
+                = lower(regexp_replace(county_name, '^\\s+|\\s+$', '', 'g')), false) AS matches,
+       count(*) AS rows
+FROM placed GROUP BY county_location, county_name
+"""
+
+MAKES_BY_COUNTY_SQL = f"""
+WITH pts AS (SELECT row_number() OVER () AS rid, * FROM ({COLLISION_POINTS_SQL}) c),
+{_EDGES_CTE},
+places AS (SELECT DISTINCT case_id, county_name FROM placed)
+SELECT pl.county_name, p.vehicle_make, count(*) AS parties
+FROM ({COUNTED_PARTIES_SQL}) p JOIN places pl ON p.case_id = pl.case_id
+GROUP BY pl.county_name, p.vehicle_make
+"""
+
+
 PROJECTED_MAP_POINTS_SQL = f"""
 WITH e AS ({COUNTY_EXTENT_SQL}),
      k AS (SELECT *, least(900.0 / (east - west), 900.0 / (north - south)) AS k FROM e)

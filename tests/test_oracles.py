@@ -24,6 +24,11 @@ CASES = [
     (locations.county_extent, locations.COUNTY_EXTENT_SQL),
     (locations.county_bounding_boxes, locations.COUNTY_BOUNDING_BOXES_SQL),
     (locations.coordinates_outside_extent, locations.COORDINATES_OUTSIDE_EXTENT_SQL),
+    (locations.locate_collision_county, locations.LOCATE_COLLISION_COUNTY_SQL),
+    (locations.collisions_per_county, locations.COLLISIONS_PER_COUNTY_SQL),
+    (locations.county_severity_counts, locations.COUNTY_SEVERITY_COUNTS_SQL),
+    (locations.reported_vs_located_county, locations.REPORTED_VS_LOCATED_COUNTY_SQL),
+    (locations.makes_by_county, locations.MAKES_BY_COUNTY_SQL),
     (locations.collisions_without_coordinates, locations.COLLISIONS_WITHOUT_COORDINATES_SQL),
     (locations.join_fanout_keys, locations.JOIN_FANOUT_KEYS_SQL),
     (locations.orphan_coordinates, locations.ORPHAN_COORDINATES_SQL),
