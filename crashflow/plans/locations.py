@@ -180,6 +180,24 @@ GROUP BY pl.county_name, p.vehicle_make
 """
 
 
+COUNTY_POLYGONS_SQL = """
+SELECT county_name, geometry_type,
+       CAST(CASE WHEN geometry_type = 'Polygon' THEN '[' || coordinates_json || ']'
+                 ELSE coordinates_json END AS DOUBLE[][][][]) AS polygons
+FROM county_features
+"""
+
+# The position a map click names when none is given: the middle of the state.
+DEFAULT_POINT = (-119.4179, 36.7783)
+
+COUNTY_AT_POINT_SQL = f"""
+WITH pts AS (SELECT 1 AS rid, CAST({DEFAULT_POINT[0]} AS DOUBLE) AS longitude,
+                    CAST({DEFAULT_POINT[1]} AS DOUBLE) AS latitude),
+{_EDGES_CTE}
+SELECT longitude, latitude, county_name FROM placed
+"""
+
+
 PROJECTED_MAP_POINTS_SQL = f"""
 WITH e AS ({COUNTY_EXTENT_SQL}),
      k AS (SELECT *, least(900.0 / (east - west), 900.0 / (north - south)) AS k FROM e)
@@ -265,8 +283,8 @@ def locate_collision_county(spark: SparkSession, root: str) -> DataFrame:
     return located(spark, root)
 
 
-def county_at_point(spark: SparkSession, root: str, longitude: float = -119.4179,
-                    latitude: float = 36.7783) -> DataFrame:
+def county_at_point(spark: SparkSession, root: str, longitude: float = DEFAULT_POINT[0],
+                    latitude: float = DEFAULT_POINT[1]) -> DataFrame:
     """The county containing one position, as the map names a clicked county."""
     point = spark.range(1).select(F.lit(float(longitude)).alias("longitude"),
                                   F.lit(float(latitude)).alias("latitude"))

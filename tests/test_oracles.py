@@ -21,6 +21,8 @@ CASES = [
     (locations.map_points, locations.MAP_POINTS_SQL),
     (locations.projected_map_points, locations.PROJECTED_MAP_POINTS_SQL),
     (locations.collision_density_grid, locations.COLLISION_DENSITY_GRID_SQL),
+    (locations.county_polygons, locations.COUNTY_POLYGONS_SQL),
+    (locations.county_at_point, locations.COUNTY_AT_POINT_SQL),
     (locations.county_extent, locations.COUNTY_EXTENT_SQL),
     (locations.county_bounding_boxes, locations.COUNTY_BOUNDING_BOXES_SQL),
     (locations.coordinates_outside_extent, locations.COORDINATES_OUTSIDE_EXTENT_SQL),
