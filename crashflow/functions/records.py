@@ -6,6 +6,8 @@ the executors and apply equally to batch and streaming frames.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,10 +83,27 @@ def is_json_object(c) -> Column:
     return F.coalesce(probe.isNotNull() & probe[_CORRUPT].isNull(), F.lit(False))
 
 
-def encode_json(*columns) -> Column:
-    """Serialise columns as one JSON object, writing null fields as null."""
+def encode_json(*columns, doubles: list[str] | tuple[str, ...] = ()) -> Column:
+    """Serialise columns as one JSON object, writing null fields as null.
+
+    Spark writes a non-finite double as a quoted string ("NaN"); for the
+    top-level fields named in ``doubles`` the quotes are removed, so the
+    value reads back as a number (NaN, Infinity, -Infinity) in any JSON
+    reader that accepts those tokens, not only in Spark. Field names are
+    anchored on the object's own delimiters, and quotes inside string values
+    are escaped, so no string value is ever changed.
+    """
     cols = [_col(c) for c in columns] if columns else [F.col("*")]
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    if not doubles:
+        return text
+    names = "|".join(re.escape(d) for d in doubles)
+    return F.regexp_replace(text, f'([{{,]"(?:{names})"):"(NaN|Infinity|-Infinity)"', "$1:$2")
+
+
+def double_fields(df) -> list[str]:
+    """Names of the top-level double and float columns of a frame."""
+    return [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
 
 
 def to_records(df, key: str | None = None):
@@ -95,7 +114,7 @@ def to_records(df, key: str | None = None):
     """
     key = key or df.columns[0]
     return df.select(as_key(F.col(key)).alias("key"),
-                     encode_json(*[F.col(c) for c in df.columns]).alias("value"))
+                     encode_json(*[F.col(c) for c in df.columns], doubles=double_fields(df)).alias("value"))
 
 
 def document_id(*parts) -> Column:

@@ -129,3 +129,16 @@ def test_sqlite_source_reads_every_row_in_slices(spark, scratch):
     assert df.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
     assert recent_collisions(df).count() == 50
+
+
+def test_non_finite_doubles_are_bare_tokens(spark):
+    # Made-up row: a NaN coordinate and a string field whose text looks like a number token.
+    df = spark.createDataFrame([("N", float("nan"), float("inf"), 'say "latitude":"NaN"', "NaN")],
+                               "case_id string, latitude double, longitude double, note string, road string")
+    value = to_records(df).first().value
+    back = json.loads(value)
+    assert math.isnan(back["latitude"]) and back["longitude"] == float("inf")
+    assert back["note"] == 'say "latitude":"NaN"' and back["road"] == "NaN"
+    again = spark.createDataFrame([(value,)], "v string").select(
+        parse_json("v", COORDINATE_SCHEMA).alias("p")).select("p.*").first()
+    assert math.isnan(again.latitude) and again.longitude == float("inf")
