@@ -24,3 +24,13 @@ def test_map_points_is_a_distributed_top_n(spark, data_dir):
 def test_locating_points_broadcasts_the_checked_county_table(spark, data_dir):
     text = plan_text(locations.locate_collision_county(spark, f"{data_dir}/sf0.001"))
     assert "BroadcastExchange" in text and "Python" not in text
+
+
+def test_command_line_finds_jobs_by_name():
+    import pytest
+
+    from crashflow.__main__ import find_job
+    assert find_job("top_vehicle_makes") is makes.top_vehicle_makes
+    assert find_job("collisions_per_county") is locations.collisions_per_county
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
