@@ -48,9 +48,10 @@ def parse_decimal(c) -> Column:
     Anything else -- empty text, 'NA', 'NaN', 'Infinity', a hex float, an
     overflowing exponent or null -- gives null.
     """
-    digits = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    # No match extracts empty text, which try_cast turns into null. Text that
+    # matches is never NaN, so only an overflowing exponent needs the guard.
+    value = F.regexp_extract(_col(c), _DECIMAL_TEXT, 1).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def nan_to_null(c) -> Column:

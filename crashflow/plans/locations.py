@@ -253,10 +253,17 @@ def county_bounding_boxes(spark: SparkSession, root: str) -> DataFrame:
     return boxes_of(polygons(spark, root))
 
 
+def _extent_fields(spark: SparkSession, root: str) -> dict:
+    """west, east, south and north of the county extent as columns of one scalar
+    subquery, computed once and handed to every task."""
+    extent = extent_of(polygons(spark, root))
+    box = extent.select(F.struct("west", "east", "south", "north")).scalar()
+    return {k: box[k] for k in ("west", "east", "south", "north")}
+
+
 def projected_map_points(spark: SparkSession, root: str) -> DataFrame:
     """Map points projected onto a 900 x 900 canvas fitted to the county extent."""
-    extent = extent_of(polygons(spark, root))
-    e = {k: extent.select(k).scalar() for k in ("west", "east", "south", "north")}
+    e = _extent_fields(spark, root)
     xy = project("longitude", "latitude", e["west"], e["east"], e["south"], e["north"], 900.0, 900.0)
     return map_points(spark, root).select("longitude", "latitude", xy["x"].alias("x"), xy["y"].alias("y"))
 
@@ -270,8 +277,7 @@ def collision_density_grid(spark: SparkSession, root: str, cells_per_degree: int
 
 def coordinates_outside_extent(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned coordinates outside the county extent (boundary counts as inside)."""
-    extent = extent_of(polygons(spark, root))
-    e = {k: extent.select(k).scalar() for k in ("west", "east", "south", "north")}
+    e = _extent_fields(spark, root)
     c = with_both_coordinates(cleaned_coordinates(spark, root))
     return c.where((F.col("longitude") < e["west"]) | (F.col("longitude") > e["east"])
                    | (F.col("latitude") < e["south"]) | (F.col("latitude") > e["north"])) \
