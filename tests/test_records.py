@@ -142,3 +142,32 @@ def test_non_finite_doubles_are_bare_tokens(spark):
     again = spark.createDataFrame([(value,)], "v string").select(
         parse_json("v", COORDINATE_SCHEMA).alias("p")).select("p.*").first()
     assert math.isnan(again.latitude) and again.longitude == float("inf")
+
+
+def test_csv_file_keeps_identifiers_as_text(spark, scratch):
+    from crashflow.sources.tables import scan_csv
+    path = f"{scratch}/coordinates.csv"
+    # A made-up export: blank first header, a leading-zero id, a 19-digit id and bad numbers.
+    with open(path, "w") as fh:
+        fh.write(",case_id,latitude,longitude\n0,0081715,34.1,-118.2\n1,9870011231152508671,NA, -118.5 \n2,,NaN,\n")
+    raw = scan_csv(spark, path)
+    assert raw.columns == ["_c0", "case_id", "latitude", "longitude"]
+    rows = [tuple(r) for r in clean_coordinates(raw).collect()]
+    assert rows == [("0081715", 34.1, -118.2), ("9870011231152508671", None, -118.5), (None, None, None)]
+
+
+def test_batch_publish_refuses_a_streaming_topic_folder(spark, scratch):
+    import os
+
+    import pytest
+
+    from crashflow.sinks.topics import publish_table
+    from crashflow.sources.topics import Transport
+    transport = Transport("parquet", scratch)
+    os.makedirs(f"{scratch}/COMBINED/_spark_metadata")
+    records = spark.createDataFrame([("k", "{}")], "key string, value string")
+    with pytest.raises(ValueError):
+        publish_table(records, transport, "COMBINED")
+    publish_table(records, transport, "PARTIES")
+    publish_table(records, transport, "PARTIES")
+    assert spark.read.parquet(f"{scratch}/PARTIES").count() == 2
