@@ -17,6 +17,12 @@ from crashflow.schemas import LOG_SCHEMA
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
+# Upper bounds on one micro-batch, so that replaying a large backlog (a
+# backfill with availableNow included) runs as many bounded batches rather
+# than one batch holding the whole log.
+MAX_FILES_PER_TRIGGER = 1000
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
+
 
 @dataclass(frozen=True)
 class Transport:
@@ -64,7 +70,7 @@ def read_log_stream(spark: SparkSession, path: str) -> DataFrame:
     pattern that matches only it, because the file stream source watches
     folders.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
     if _is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -96,11 +102,12 @@ def read_topics_stream(spark: SparkSession, transport: Transport, topics: list[s
     """
     if transport.format == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", ",".join(topics)) \
-            .option("startingOffsets", starting)
+            .option("startingOffsets", starting).option("maxOffsetsPerTrigger", MAX_OFFSETS_PER_TRIGGER)
         for k, v in transport.options.items():
             reader = reader.option(k, v)
         return reader.load().select(*LOG_COLUMNS)
-    frames = [spark.readStream.schema(LOG_SCHEMA).parquet(transport.topic_path(t)) for t in topics]
+    frames = [spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+              .parquet(transport.topic_path(t)) for t in topics]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

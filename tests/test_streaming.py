@@ -168,3 +168,19 @@ def test_refresh_reports_equal_the_table_reports(spark, data_dir, scratch):
         Counter(tuple(r) for r in locations.map_points(spark, root).collect())
     stored = outputs["stored_documents"].collect()
     assert len(stored) == len({r._id for r in stored}) == outputs["archived_lines"].count()
+
+
+def test_backlog_runs_as_bounded_batches(spark, scratch, monkeypatch):
+    from crashflow.sources import topics
+    monkeypatch.setattr(topics, "MAX_FILES_PER_TRIGGER", 1)
+    logdir = f"{scratch}/log"
+    for i in range(3):
+        _write_log(spark, logdir, [("COORDINATES", i, f"K{i}", _coord(f"K{i}", 1.0, 2.0)),
+                                   ("COLLISIONS", 10 + i, f"K{i}", _coll(f"K{i}"))], "p")
+    transport = Transport("parquet", f"{scratch}/topics")
+    query = publish_stream(jobs.combine_log(topics.read_log_stream(spark, logdir)), transport, "COMBINED",
+                           f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
+    keys = sorted(r.key for r in records_text(read_topics(spark, transport, ["COMBINED"])).collect())
+    assert keys == ["K0", "K1", "K2"]
