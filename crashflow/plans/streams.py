@@ -114,20 +114,27 @@ def ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- enrichment
 
-def start_combine(spark: SparkSession, log_path: str, transport: Transport, checkpoint: str,
+def start_combine(spark: SparkSession, source: str | Transport, transport: Transport, checkpoint: str,
                   available_now: bool = True, hot: list | None = None):
-    """Start the enrichment stream: both topics of the log from the earliest
-    offset, joined on the payload's case_id, published to the combined topic.
-
-    Coordinate case ids that already hold a large share of the log when the
-    job starts (or the ``hot`` ids given) are salted in the join. A restart
-    on an existing checkpoint must pass the same list, since the salt is
-    part of the join state's key.
+    """Start the enrichment stream: the collisions and coordinates topics from
+    the earliest offset, joined on the payload's case_id, published to the
+    combined topic of ``transport``.
+
+    ``source`` is a captured log (a Parquet file or folder) or a transport
+    whose topics are read (Kafka in production). Coordinate case ids that
+    already hold a large share of the log when the job starts (or the
+    ``hot`` ids given) are salted in the join. A restart on an existing
+    checkpoint must pass the same list, since the salt is part of the join
+    state's key.
     """
+    if isinstance(source, Transport):
+        snapshot = read_topics(spark, source, [COORDINATES_TOPIC])
+        log = read_topics_stream(spark, source, [COLLISIONS_TOPIC, COORDINATES_TOPIC])
+    else:
+        snapshot = read_log(spark, source)
+        log = read_log_stream(spark, source)
     if hot is None:
-        snapshot = parse_messages(read_log(spark, log_path), COORDINATES_TOPIC)
-        hot = hot_keys(snapshot, "case_id")
-    log = read_log_stream(spark, log_path)
+        hot = hot_keys(parse_messages(snapshot, COORDINATES_TOPIC), "case_id")
     return publish_stream(jobs.combine_log(log, hot), transport, COMBINED_TOPIC, checkpoint, available_now)
 
 
@@ -239,10 +246,7 @@ def refresh(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     transport = Transport("parquet", f"{out}/topics")
     ingest(spark, root, transport)
 
-    topics_in = read_topics_stream(spark, transport, [COLLISIONS_TOPIC, COORDINATES_TOPIC])
-    hot = hot_keys(parse_messages(read_topics(spark, transport, [COORDINATES_TOPIC]), COORDINATES_TOPIC), "case_id")
-    publish_stream(jobs.combine_log(topics_in, hot), transport, COMBINED_TOPIC,
-                   f"{out}/_checkpoints/combine", available_now=True).awaitTermination()
+    start_combine(spark, transport, transport, f"{out}/_checkpoints/combine").awaitTermination()
 
     stored = read_topics_stream(spark, transport, STORED_TOPICS).select(
         "topic", to_text("value").alias("value_text"))
