@@ -184,3 +184,8 @@ def test_backlog_runs_as_bounded_batches(spark, scratch, monkeypatch):
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
     keys = sorted(r.key for r in records_text(read_topics(spark, transport, ["COMBINED"])).collect())
     assert keys == ["K0", "K1", "K2"]
+
+
+def test_empty_collection_reads_as_an_empty_table(spark, scratch):
+    docs = serving.read_collection(spark, f"{scratch}/store", "VICTIMS")
+    assert docs.count() == 0 and docs.columns[:3] == ["_id", "doc", "id"]
