@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 _CORRUPT = "_corrupt_record"
 
 # A finite decimal number, optionally signed, with an optional exponent,
-# and nothing else but white space around it.
-_DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# and nothing else but ASCII white space (space, tab, line feed, vertical
+# tab, form feed, carriage return) around it.
+_DECIMAL_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$"
 
 
 def _col(c) -> Column:

@@ -20,7 +20,7 @@ from crashflow.plans.common import (cleaned_coordinates, combined_batch, located
 from crashflow.plans.makes import COUNTED_PARTIES_SQL, counted_parties
 
 # Coordinates text parsed as a finite decimal number, or null.
-_DECIMAL = r"'^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$'"
+_DECIMAL = r"'^[ \t\n\x0B\f\r]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$'"
 
 
 def _parse_sql(column: str) -> str:
