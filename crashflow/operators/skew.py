@@ -22,18 +22,20 @@ _FOUND: dict[tuple, list] = {}
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
-             sample_fraction: float = 0.02, seed: int = 17) -> list:
+             sample_fraction: float = 0.02, seed: int = 17, min_sampled: int = 5) -> list:
     """Keys that hold at least ``min_share`` of ``df``'s rows, judged on a sample.
 
     At most ``ceil(1 / min_share)`` keys can qualify, so the list brought to
-    the driver has a fixed bound whatever the data size. A sample decides
-    only how the work is split, never which rows are returned.
+    the driver has a fixed bound whatever the data size. A key must also be
+    seen ``min_sampled`` times in the sample, so small tables do not call a
+    key hot on one sighting. A sample decides only how the work is split,
+    never which rows are returned.
     """
     keys = df.select(key)
     # The optimised plan's hash: projections collapse, so any selection of
     # the same table's key column shares one sample.
     plan_hash = keys._jdf.queryExecution().optimizedPlan().semanticHash()
-    memo = (df.sparkSession.sparkContext.applicationId, plan_hash, min_share, sample_fraction)
+    memo = (df.sparkSession.sparkContext.applicationId, plan_hash, min_share, sample_fraction, min_sampled)
     if memo in _FOUND:
         return _FOUND[memo]
     limit = math.ceil(1 / min_share) + 1
@@ -42,7 +44,8 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
     rows = (sampled.rollup(key).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
             .orderBy(F.desc("n"), F.desc("g")).limit(limit).collect())
     total = next((r["n"] for r in rows if r["g"] == 1), 0)
-    found = [r[key] for r in rows if r["g"] == 0 and r["n"] >= min_share * total] if total else []
+    threshold = max(min_share * total, min_sampled)
+    found = [r[key] for r in rows if r["g"] == 0 and r["n"] >= threshold] if total else []
     _FOUND[memo] = found
     return found
 
