@@ -7,12 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. AQE re-plans joins and coalesces small
-# shuffle partitions at run time and splits skewed join partitions; RocksDB
-# keeps the unbounded stream-join state off the JVM heap.
+# Settings every job relies on. AQE re-plans joins, coalesces small shuffle
+# partitions towards the advisory size at run time and splits skewed join
+# partitions; RocksDB keeps the unbounded stream-join state off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
@@ -27,8 +28,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                   app_name: str = "crashflow", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
-    On a cluster leave ``master`` unset and size ``shuffle_partitions`` so
-    that one shuffle partition holds roughly 100-200 MB.
+    On a cluster leave ``master`` unset and size ``shuffle_partitions`` for
+    the largest shuffle (input bytes / 128 MB); adaptive execution merges
+    the partitions of smaller shuffles. Streaming jobs keep the number of
+    state partitions their checkpoint was started with.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
