@@ -202,9 +202,15 @@ def streaming_make_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_parties_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Party messages whose collision message is recent, joined as two streams."""
+    """Party messages whose collision message is recent, joined as two streams.
+
+    Party case ids that hold a large share of the log when the job starts
+    are salted in the join.
+    """
     out = run_folder(spark, "recent-parties")
-    stream = jobs.recent_party_messages(read_log_stream(spark, table_path(root, "topic_log")))
+    path = table_path(root, "topic_log")
+    hot = hot_keys(parse_messages(read_log(spark, path), PARTIES_TOPIC), "case_id")
+    stream = jobs.recent_party_messages(read_log_stream(spark, path), hot=hot)
     (stream.writeStream.format("parquet").option("path", f"{out}/rows")
      .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
      .awaitTermination())

@@ -144,7 +144,8 @@ def test_recent_party_messages_wait_for_their_collision(spark, scratch):
     out, ck = f"{scratch}/rows", f"{scratch}/ck"
 
     def run():
-        stream = jobs.recent_party_messages(read_log_stream(spark, logdir))
+        # "A" is treated as a hot id, so its parties and state are salted.
+        stream = jobs.recent_party_messages(read_log_stream(spark, logdir), hot=["A"], buckets=4)
         stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck) \
             .trigger(availableNow=True).start().awaitTermination()
 
