@@ -34,3 +34,16 @@ def test_command_line_finds_jobs_by_name():
     assert find_job("collisions_per_county") is locations.collisions_per_county
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_hot_party_ids_are_salted(spark, data_dir):
+    text = plan_text(makes.recent_parties(spark, f"{data_dir}/sf0.01"))
+    assert "xxhash64" in text and "Generate explode" in text and "0000000000" in text
+
+
+def test_enrichment_and_county_jobs_stay_on_the_jvm(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    for df in (locations.combine_batch(spark, root), locations.collisions_per_county(spark, root),
+               locations.makes_by_county(spark, root), makes.make_ranking(spark, root)):
+        text = plan_text(df)
+        assert "Python" not in text and "ArrowEval" not in text
