@@ -60,7 +60,12 @@ def orphan_coordinates(raw: DataFrame, collisions: DataFrame) -> DataFrame:
     """Coordinates rows whose case_id matches no collision, flagging ids that only
     lost their leading zeros (recoverable)."""
     ids = collisions.select("case_id").distinct()
-    unmatched = raw.join(ids, "case_id", "left_anti").select("row_index", "case_id")
+    rows = raw.select("row_index", "case_id")
+    # Null ids are orphans that can never be recovered; they skip both joins
+    # so that many of them never crowd one task.
+    null_ids = rows.where(F.col("case_id").isNull()).withColumn("recoverable", F.lit(False))
+    unmatched = rows.where(F.col("case_id").isNotNull()).join(ids, "case_id", "left_anti") \
+        .select("row_index", "case_id")
     stripped = ids.select(F.regexp_replace("case_id", "^0+", "").alias("__stripped")).distinct()
     flagged = unmatched.join(
         stripped.withColumn("__hit", F.lit(True)),
@@ -68,4 +73,4 @@ def orphan_coordinates(raw: DataFrame, collisions: DataFrame) -> DataFrame:
     return flagged.select(
         "row_index", "case_id",
         F.coalesce(F.col("__hit") & ~F.col("case_id").startswith("0"), F.lit(False))
-        .alias("recoverable"))
+        .alias("recoverable")).unionByName(null_ids)

@@ -59,10 +59,21 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     once per salt value. ``right`` must hold few rows per hot key (for a semi
     or anti join, pass distinct keys), which bounds the copies at
     ``len(hot) * buckets * rows per key``. Null keys never match, as in a
-    plain equi-join.
+    plain equi-join; an anti join keeps their rows without shuffling them.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if how == "left_anti":
+        # Null keys never match, so those rows skip the shuffle instead of all
+        # landing in one task.
+        unmatched = left.where(F.col(key).isNull())
+        rest = _salted(left.where(F.col(key).isNotNull()), right, key, how, hot, buckets)
+        return rest.unionByName(unmatched)
+    return _salted(left, right, key, how, hot, buckets)
+
+
+def _salted(left: DataFrame, right: DataFrame, key: str, how: str, hot: list | None,
+            buckets: int) -> DataFrame:
     if not hot:
         return left.join(right, key, how)
     is_hot = F.col(key).isin(hot)
