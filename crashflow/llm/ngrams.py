@@ -1,31 +1,183 @@
-"""Language-model scores by stupid backoff, computed with joins.
+"""Language-model scores by stupid backoff over n-gram count tables.
 
-The model is a table of word n-grams with their scores, counted over
-reference documents and partitioned by hash. Documents are exploded into the
-same n-grams and joined to it. A word is scored after its predecessor by the
-share of the predecessor's continuations that it takes; a pair that the
-reference lacks backs off to the word's own share, times ``BACKOFF``.
+Counts cover all documents. A word is scored after its predecessor: by the
+share that the pair has of all pairs with that predecessor, or, if the pair
+stands only once in the corpus, by ``BACKOFF`` times the word's own share.
+
+The pairs of all documents are partitioned by hash. Each partition counts its
+pairs, joins the counts to the same pairs in every document and returns sums
+per document. Two bounded tables go to every task: the counts of the most
+frequent words, and those of the pairs of very frequent words. They score the
+pairs that would otherwise fill one partition.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashflow.llm.graph import written
+from crashflow.llm.packs import PACKED, pack, unpack
 
 BACKOFF = 0.4
-WHITE = "[ \\t\\n\\x0B\\f\\r]+"
+KNOWN_WORDS = 100_000     # most frequent words whose counts go to every task
+VERY_FREQUENT = 1000      # a word this frequent stands for a thousandth of the corpus or more
+SHARD_WORDS = 1_500_000   # pairs that meet in one task, on average
+BATCH_WORDS = 2_000_000   # words that are packed together
+WORD_CACHE = 1_000_000    # hashes of words that a worker remembers
+NO_ID = (1 << 63) - 1     # stands for a null doc_id
+
+
+class Words:
+    """Texts as arrays of word keys: the rank of a frequent word, else its hash."""
+
+    def __init__(self, frequent: np.ndarray) -> None:
+        self.order = np.argsort(frequent)
+        self.sorted = frequent[self.order]
+        self.number: dict[bytes, int] = {}
+        self.hashes: list[int] = []
+
+    def batches(self, rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(document ids, words of each, keys of all words) for about ``BATCH_WORDS`` words at a time."""
+        docs, counts, codes = [], [], []
+
+        def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            known = np.array(self.hashes, np.int64)
+            if len(self.sorted):
+                at = np.minimum(np.searchsorted(self.sorted, known), len(self.sorted) - 1)
+                known = np.where(self.sorted[at] == known, self.order[at], known)
+            ids = np.array([NO_ID if d is None else d for d in docs], np.int64)
+            return ids, np.array(counts, np.int64), known[np.array(codes, np.int64)]
+
+        for batch in rows:
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                words = (text.as_py() or "").encode("utf-8", "surrogatepass").lower().split()
+                for w in words:
+                    code = self.number.get(w)
+                    if code is None:
+                        # Hashes lie above all ranks.
+                        code = self.number[w] = len(self.hashes)
+                        self.hashes.append(xxhash.xxh64_intdigest(w) >> 2 | 1 << 61)
+                    codes.append(code)
+                docs.append(doc)
+                counts.append(len(words))
+                if len(codes) >= BATCH_WORDS:
+                    yield joined()
+                    docs, counts, codes = [], [], []
+                    if len(self.hashes) > WORD_CACHE:
+                        self.number, self.hashes = {}, []
+        if docs:
+            yield joined()
+
+
+def _pairs(counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(document, predecessor and word of each pair; whether a word is its document's first)."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    first = np.ones(len(keys), bool)
+    first[1:] = owner[1:] != owner[:-1]
+    at = np.flatnonzero(~first)
+    return owner[at], keys[at - 1], keys[at], first
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n, n_next): how often each hashed word stands in all documents, and how often before another word."""
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, counts, keys in Words(np.empty(0, np.int64)).batches(rows):
+            word, place, n = np.unique(keys, return_inverse=True, return_counts=True)
+            ends = np.bincount(place[np.cumsum(counts)[counts > 0] - 1], minlength=len(word))
+            yield pa.record_batch([pa.array(x.astype(np.int64)) for x in (word, n, n - ends)], ["word", "n", "n_next"])
+
+    return docs.mapInArrow(run, "word long, n long, n_next long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum("n_next").alias("n_next"))
+
+
+def frequent_pairs(docs: DataFrame, frequent: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes and counts of the pairs among the ``top`` first frequent words; ``top`` squared at most."""
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, counts, keys in Words(frequent).batches(rows):
+            _, before, word, _ = _pairs(counts, keys)
+            some = (before < top) & (word < top)
+            pair, n = np.unique(before[some] * top + word[some], return_counts=True)
+            yield pa.record_batch([pa.array(pair), pa.array(n.astype(np.int64))], ["pair", "n"])
+
+    found = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = found.sort_values("pair")
+    return found["pair"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_words, score): the mean natural logarithm of the scores of a document's words.
 
+    Words stand between white space, with A-Z in lower case. The first word
+    of a document counts by its own share. A null or empty text has no words
+    and a null score. Rows that repeat a doc_id, or have none, are scored
+    together. Other columns are not read.
+    """
+    own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    words = written(word_counts(own), "word-counts")
+    total = words.agg(F.sum("n")).first()[0] or 0
+    rows = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    frequent, counts, nexts = (np.array([r[c] for r in rows], np.int64) for c in ("word", "n", "n_next"))
+    top = int((counts * VERY_FREQUENT >= total).sum())
+    pairs, pair_counts = frequent_pairs(own, frequent, top)
+    shards = math.ceil(total / SHARD_WORDS) or 1
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WHITE, -1), lambda w: w != "")
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs to look up; and, in shards of their own, what the tables at hand already tell of each document."""
+        for number, (docs, lengths, keys) in enumerate(Words(frequent).batches(batches)):
+            owner, before, word, first = _pairs(lengths, keys)
+            near = (before < top) & (word < top)
+            n = pair_counts[np.searchsorted(pairs, before[near] * top + word[near])]
+            sums = np.bincount(owner[near], np.log(np.where(
+                n > 1, n / nexts[before[near]], BACKOFF * counts[word[near]] / total)), len(docs))
+            start = np.full(len(docs), -1, np.int64)
+            start[lengths > 0] = keys[first]
+            known = (start >= 0) & (start < len(counts))
+            sums[known] += np.log(counts[start[known]] / total)
+            start[known] = -1
+            yield pack(np.full(len(docs), shards + number % shards), docs, np.arange(len(docs)),
+                       [x.view(np.uint64) for x in (lengths, sums, start)])
+            owner, before, word = owner[~near], before[~near], word[~near]
+            if len(owner):
+                # A rare predecessor's pairs all meet in one shard, which so knows how many there are.
+                spot = np.where(before < len(counts), before * 1_000_003 + word, before)
+                yield pack((spot ^ spot >> 17) % shards, docs, owner, [before.view(np.uint64), word.view(np.uint64)])
 
+    def look_up(group: pa.Table) -> pa.Table:
+        """Sums of known scores for each document, and the words whose own share is still to be added."""
+        docs, keys = unpack(group)
+        if group["shard"][0].as_py() >= shards:
+            lengths, sums, start = keys[0].view(np.int64), keys[1].view(np.float64), keys[2].view(np.int64)
+            return pa.table({"doc_id": docs, "n_words": lengths, "score": sums, "word": start})
+        before, word = (k.view(np.int64) for k in keys)
+        order = np.lexsort((word, before))
+        docs, before, word = docs[order], before[order], word[order]
+        new_before = np.diff(before, prepend=-1) != 0
+        n_pair, n_before = (np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
+                            for new in (new_before | (np.diff(word, prepend=-1) != 0), new_before))
+        known = before < len(counts)
+        n_before[known] = nexts[before[known]]
+        own_share = np.where(word < len(counts), counts[np.minimum(word, len(counts) - 1)] / total, 1)
+        scores = np.log(np.where(n_pair > 1, n_pair / n_before, BACKOFF * own_share))
+        open_ = (n_pair == 1) & (word >= len(counts))
+        some, place = np.unique(docs, return_inverse=True)
+        return pa.table({"doc_id": np.concatenate([some, docs[open_]]),
+                         "n_words": np.zeros(len(some) + open_.sum(), np.int64),
+                         "score": np.concatenate([np.bincount(place, scores), np.zeros(open_.sum())]),
+                         "word": np.concatenate([np.full(len(some), -1), word[open_]])})
 
-def _pairs(words: Column) -> Column:
-    """Hashes of each word with the one before it."""
-    return F.transform(F.slice(F.arrays_zip(words.alias("w"), F.slice(words, 2, 2147483647).alias("n")),
-                               F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
-                       lambda x: F.xxhash64(x["w"], x["n"]))
+    found = own.mapInArrow(spread, PACKED).groupBy("shard").applyInArrow(
+        look_up, "doc_id long, n_words long, score double, word long")
+    # Rows without an open word get keys below 0 that match nothing and spread over all tasks.
+    keyed = found.withColumn("word", F.when(F.col("word") >= 0, F.col("word")).otherwise(-2 - F.abs(F.col("doc_id") % 1_000_003)))
+    sums = keyed.join(words.select("word", "n"), "word", "left").groupBy("doc_id").agg(
+        F.sum("n_words").alias("n_words"),
+        F.sum(F.col("score") + F.when(F.col("n").isNotNull(), F.log(F.col("n") / total)).otherwise(0.0)).alias("sum"))
+    return sums.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_words",
+                       F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import caps, decontaminate, language, lines, mixing, secrets, simhash, tokens
+from crashflow.llm import caps, decontaminate, language, lines, mixing, ngrams, passages, secrets, simhash, tokens
 from crashflow.session import run_folder
 from crashflow.sources.tables import table_path
 
@@ -87,3 +87,14 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each document without the lines that an earlier document holds."""
     return lines.deduplicate_lines(documents(spark, root), min_chars=10).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def removed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the 50-byte strings that start in an earlier document."""
+    return passages.remove_repeats(documents(spark, root), length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well each document's words follow the word pairs of the whole corpus."""
+    return ngrams.score_documents(documents(spark, root))
