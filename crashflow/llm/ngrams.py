@@ -28,9 +28,9 @@ from crashflow.llm.packs import PACKED, pack, unpack
 BACKOFF = 0.4
 KNOWN_WORDS = 100_000     # most frequent words whose counts go to every task
 VERY_FREQUENT = 1000      # a word this frequent stands for a thousandth of the corpus or more
-SHARD_WORDS = 1_500_000   # pairs that meet in one task, on average
-BATCH_WORDS = 2_000_000   # words that are packed together
-WORD_CACHE = 1_000_000    # hashes of words that a worker remembers
+SHARD_WORDS = 1_000_000   # pairs that meet in one task, on average
+BATCH_WORDS = 1_000_000   # words that are packed together
+WORD_CACHE = 300_000      # hashes of words that a worker remembers
 NO_ID = (1 << 63) - 1     # stands for a null doc_id
 
 
@@ -135,7 +135,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             near = (before < top) & (word < top)
             n = pair_counts[np.searchsorted(pairs, before[near] * top + word[near])]
             sums = np.bincount(owner[near], np.log(np.where(
-                n > 1, n / nexts[before[near]], BACKOFF * counts[word[near]] / total)), len(docs))
+                n > 1, n / nexts[before[near]], BACKOFF * counts[word[near]] / total)), len(docs)).astype(float)
             start = np.full(len(docs), -1, np.int64)
             start[lengths > 0] = keys[first]
             known = (start >= 0) & (start < len(counts))
