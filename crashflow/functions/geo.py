@@ -99,6 +99,9 @@ def grid_cell(value, cells_per_degree: int = 10) -> Column:
     34.2 lies in cell 342 and -118.25 in cell -1183), which avoids binary
     rounding right at a cell boundary.
     """
-    exact = _col(value).try_cast("decimal(38,18)")
-    return F.coalesce(F.floor(exact * F.lit(cells_per_degree)),
-                      F.floor(_col(value) * F.lit(cells_per_degree))).cast("bigint")
+    # Wide enough for the product to keep every digit. The cells next to zero
+    # have no boundary that binary rounding could cross.
+    exact = _col(value).try_cast("decimal(28,20)")
+    binary = F.floor(_col(value) * F.lit(cells_per_degree))
+    return F.when(F.abs(_col(value)) < 0.5 / cells_per_degree, binary).otherwise(
+        F.coalesce(F.floor(exact * F.lit(cells_per_degree)), binary)).cast("bigint")

@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_CORRUPT = "_corrupt_record"
+_END = "end of value"
 
 # A finite decimal number, optionally signed, with an optional exponent,
 # and nothing else but ASCII white space (space, tab, line feed, vertical
 # tab, form feed, carriage return) around it.
-_DECIMAL_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*$"
+_DECIMAL_TEXT = r"^[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*\z"
 
 
 def _col(c) -> Column:
@@ -33,11 +33,6 @@ def to_text(c) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-def to_bytes(c) -> Column:
-    """Encode text as UTF-8 bytes."""
-    return _col(c).cast("binary")
-
-
 def as_key(c) -> Column:
     """The text form of a record key; a null key stays null (never the text 'None')."""
     return _col(c).cast("string")
@@ -55,9 +50,23 @@ def parse_decimal(c) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def nan_to_null(c) -> Column:
-    """Replace a NaN double with null and keep every other value."""
-    return F.nanvl(_col(c), F.lit(None).cast("double"))
+def _fields(schema: StructType, *kinds: str) -> str:
+    """A pattern for the quoted names of the schema's fields of some types; matches nothing without any."""
+    names = [re.escape(f.name) for f in schema.fields if f.dataType.typeName() in kinds]
+    return f'("(?:{"|".join(names)})"\\s*:\\s*)' if names else "((?!))"
+
+
+def _typed_values(text: Column, schema: StructType) -> Column:
+    """JSON text in which values that don't fit their field are null, and numbers in string fields are strings.
+
+    The parser would read some of them leniently, or keep an earlier value of
+    a repeated field. Quotes inside string values are escaped, so a field's
+    name never matches there.
+    """
+    no_number = r'"(?:[^"\\]|\\.)*+"|true|false'
+    text = F.regexp_replace(text, f"{_fields(schema, 'double')}(?:{no_number})", "$1null")
+    text = F.regexp_replace(text, f"{_fields(schema, 'integer', 'long')}(?:{no_number}|-?[0-9]+[.eE][-+.eE0-9]*)", "$1null")
+    return F.regexp_replace(text, f"{_fields(schema, 'string')}(-?[0-9][-+.eE0-9]*)", '$1"$2"')
 
 
 def parse_json(c, schema: StructType) -> Column:
@@ -70,19 +79,22 @@ def parse_json(c, schema: StructType) -> Column:
     nulls; a null or empty value gives null. Expand with ``.*`` to get a row
     of nulls in both cases.
     """
-    return F.from_json(_col(c), schema)
+    text = _col(c)
+    source = F.when(is_json_object(text), _typed_values(text, schema)).when(text != "", F.lit("{}"))
+    return F.from_json(source, schema)
 
 
 def is_json_object(c) -> Column:
     """True when the text parses as one JSON object (bare NaN tokens allowed).
 
-    Parsed against a probe schema of string fields only, so field type
-    mismatches never count against the object; the corrupt-record column
-    catches malformed text, arrays and scalars. Null or empty text is false.
+    The text is parsed as the first of two elements of an array: anything
+    after the object breaks the array or adds elements. Names and strings
+    need double quotes. Null or empty text is false.
     """
-    probe = F.from_json(_col(c), f"`{_CORRUPT}` string",
-                        {"columnNameOfCorruptRecord": _CORRUPT})
-    return F.coalesce(probe.isNotNull() & probe[_CORRUPT].isNull(), F.lit(False))
+    text = _col(c)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & (F.get(both, F.lit(1)) == _END) & text.rlike(r"\A[ \t\n\r]*\{")
+    return F.coalesce(whole, F.lit(False))
 
 
 def encode_json(*columns, doubles: list[str] | tuple[str, ...] = ()) -> Column:
@@ -117,8 +129,3 @@ def to_records(df, key: str | None = None):
     key = key or df.columns[0]
     return df.select(as_key(F.col(key)).alias("key"),
                      encode_json(*[F.col(c) for c in df.columns], doubles=double_fields(df)).alias("value"))
-
-
-def document_id(*parts) -> Column:
-    """A stable document id from identifying columns (sha-256 of their text)."""
-    return F.sha2(F.concat_ws(":", *[_col(p).cast("string") for p in parts]), 256)

@@ -37,7 +37,7 @@ def combined_columns() -> list[str]:
 
 
 def combine(coordinates: DataFrame, collisions: DataFrame, on: str = "case_id",
-            hot: list | None = None, buckets: int = 32) -> DataFrame:
+            hot: list | None = None, buckets: int = 32, keep_salt: bool = False) -> DataFrame:
     """Inner equi-join of coordinates to collisions on the exact ``case_id`` text.
 
     A case id with m coordinate rows and n collision rows gives m x n rows;
@@ -47,7 +47,7 @@ def combine(coordinates: DataFrame, collisions: DataFrame, on: str = "case_id",
     Coordinates of ``hot`` case ids are spread over ``buckets`` tasks, with
     those ids' collision rows copied to each.
     """
-    joined = salted_join(coordinates, collisions, on, "inner", hot, buckets)
+    joined = salted_join(coordinates, collisions, on, "inner", hot, buckets, keep_salt)
     return joined.select(*combined_columns())
 
 

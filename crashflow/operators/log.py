@@ -39,11 +39,6 @@ def parse_messages(log: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> Da
     return parsed.select(*keep, *[F.col("__v")[f].alias(f) for f in schema.fieldNames()])
 
 
-def flatten(df: DataFrame, column: str = "value") -> DataFrame:
-    """Expand a parsed struct column into top-level columns, dropping everything else."""
-    return df.select(f"{column}.*")
-
-
 def backlog_summary(log: DataFrame) -> DataFrame:
     """Per topic and partition: messages, offset and time range, null keys and values."""
     return log.groupBy("topic", "partition").agg(

@@ -37,17 +37,17 @@ def rank_by_count(counts: DataFrame, key: str, count: str = "count",
                   name: str = "position") -> DataFrame:
     """Position 1, 2, ... by count descending then key ascending, no gaps or ties.
 
-    Rows are numbered within their count value (a window partitioned by
-    count), and each count value starts after all rows with a higher count.
-    The only unpartitioned step orders the distinct count values, of which
-    there are fewer than sqrt(2 x rows counted).
+    Rows are numbered within groups of equal count and equal first two
+    letters of the key, so that a long tail of keys counted once is ordered
+    by many tasks. Each group starts after all rows of the groups before it;
+    only the sizes of the groups are summed up in one task.
     """
-    counts = counts.select(key, count)
-    sizes = counts.groupBy(count).agg(F.count(F.lit(1)).alias("__size"))
-    above = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(count, F.coalesce(F.sum("__size").over(above), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(count).orderBy(F.asc(key))
-    return (counts.join(offsets, count)
+    counts = counts.select(key, count).withColumn("__start", F.coalesce(F.substring(key, 1, 2), F.lit("")))
+    sizes = counts.groupBy(count, "__start").agg(F.count(F.lit(1)).alias("__size"))
+    above = Window.orderBy(F.desc(count), "__start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(count, "__start", F.coalesce(F.sum("__size").over(above), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy(count, "__start").orderBy(F.asc(key))
+    return (counts.join(offsets, [count, "__start"])
             .select(key, count, (F.col("__offset") + F.row_number().over(within)).cast("int").alias(name)))
 
 

@@ -51,7 +51,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                hot: list | None = None, buckets: int = 32) -> DataFrame:
+                hot: list | None = None, buckets: int = 32, keep_salt: bool = False) -> DataFrame:
     """Equi-join on ``key`` with the rows of hot keys spread over ``buckets`` tasks.
 
     ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Each left row of a hot key gets a
@@ -60,6 +60,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     or anti join, pass distinct keys), which bounds the copies at
     ``len(hot) * buckets * rows per key``. Null keys never match, as in a
     plain equi-join; an anti join keeps their rows without shuffling them.
+    ``keep_salt`` joins on the salt even if no key is hot, so that the stored
+    state of a stream join always has the same key.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -67,16 +69,16 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
         # Null keys never match, so those rows skip the shuffle instead of all
         # landing in one task.
         unmatched = left.where(F.col(key).isNull())
-        rest = _salted(left.where(F.col(key).isNotNull()), right, key, how, hot, buckets)
+        rest = _salted(left.where(F.col(key).isNotNull()), right, key, how, hot, buckets, keep_salt)
         return rest.unionByName(unmatched)
-    return _salted(left, right, key, how, hot, buckets)
+    return _salted(left, right, key, how, hot, buckets, keep_salt)
 
 
 def _salted(left: DataFrame, right: DataFrame, key: str, how: str, hot: list | None,
-            buckets: int) -> DataFrame:
-    if not hot:
+            buckets: int, keep_salt: bool) -> DataFrame:
+    if not hot and not keep_salt:
         return left.join(right, key, how)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     salted_left = left.withColumn(
         SALT, F.when(is_hot, F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).otherwise(F.lit(0)))
     salted_right = right.withColumn(

@@ -114,6 +114,18 @@ def ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- enrichment
 
+def _hot_ids(spark: SparkSession, source: str | Transport, topic: str, checkpoint: str, hot: list | None = None) -> list:
+    """The stream's stored hot case ids; at the first start ``hot``, or those found in a sample of the topic."""
+    def choose() -> list:
+        if hot is not None:
+            return hot
+        log = read_topics(spark, source, [topic]) if isinstance(source, Transport) else read_log(spark, source)
+        sample = log.where(F.col("topic") == topic).sample(fraction=0.02, seed=17)
+        return hot_keys(parse_messages(sample, topic), "case_id", sample_fraction=1.0)
+
+    return jobs.stored_hot_keys(spark, checkpoint, choose)
+
+
 def start_combine(spark: SparkSession, source: str | Transport, transport: Transport, checkpoint: str,
                   available_now: bool = True, hot: list | None = None):
     """Start the enrichment stream: the collisions and coordinates topics from
@@ -122,20 +134,18 @@ def start_combine(spark: SparkSession, source: str | Transport, transport: Trans
 
     ``source`` is a captured log (a Parquet file or folder) or a transport
     whose topics are read (Kafka in production). Coordinate case ids that
-    already hold a large share of the log when the job starts (or the
-    ``hot`` ids given) are salted in the join. A restart on an existing
-    checkpoint must pass the same list, since the salt is part of the join
-    state's key.
+    already hold a large share of the log at the first start (or the ``hot``
+    ids given then) are salted in the join. They are kept beside the
+    checkpoint, since the salt is part of the join state's key, and every
+    restart uses them.
     """
+    hot = _hot_ids(spark, source, COORDINATES_TOPIC, checkpoint, hot)
     if isinstance(source, Transport):
-        snapshot = read_topics(spark, source, [COORDINATES_TOPIC])
-        log = read_topics_stream(spark, source, [COLLISIONS_TOPIC, COORDINATES_TOPIC])
+        records = jobs.combine_log(read_topics_stream(spark, source, [COORDINATES_TOPIC]), hot,
+                                   read_topics_stream(spark, source, [COLLISIONS_TOPIC]))
     else:
-        snapshot = read_log(spark, source)
-        log = read_log_stream(spark, source)
-    if hot is None:
-        hot = hot_keys(parse_messages(snapshot, COORDINATES_TOPIC), "case_id")
-    return publish_stream(jobs.combine_log(log, hot), transport, COMBINED_TOPIC, checkpoint, available_now)
+        records = jobs.combine_log(read_log_stream(spark, source), hot)
+    return publish_stream(records, transport, COMBINED_TOPIC, checkpoint, available_now)
 
 
 def run_combine(spark: SparkSession, root: str) -> tuple[Transport, str]:
@@ -155,11 +165,11 @@ def combine_collision_stream(spark: SparkSession, root: str) -> DataFrame:
 def _stored_stream(spark: SparkSession, root: str, topics: list[str]) -> DataFrame:
     """The log's messages plus the combined records, as one stream of
     (topic, value_text) holding only JSON-object values."""
-    transport, _ = run_combine(spark, root)
     log = read_log_stream(spark, table_path(root, "topic_log")).where(
         F.col("topic").isin([t for t in topics if t != COMBINED_TOPIC]))
     streams = [log]
     if COMBINED_TOPIC in topics:
+        transport, _ = run_combine(spark, root)
         streams.append(read_topics_stream(spark, transport, [COMBINED_TOPIC]))
     merged = streams[0]
     for s in streams[1:]:
@@ -193,44 +203,72 @@ def load_collections(spark: SparkSession, root: str, topics: list[str] | None =
     return result
 
 
+def start_make_counts(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True):
+    """Start the running count of party messages per vehicle make, written to ``out`` batch by batch."""
+    return jobs.write_changes(jobs.party_make_counts(read_log_stream(spark, source)), out, checkpoint, available_now)
+
+
+def make_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """The counts that ``start_make_counts`` has reached."""
+    return jobs.latest(spark, out, ["vehicle_make"], "count", "vehicle_make string, count bigint", checkpoint)
+
+
 def streaming_make_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of party messages per vehicle make, landed batch by batch."""
     out = run_folder(spark, "make-counts")
-    counts = jobs.party_make_counts(read_log_stream(spark, table_path(root, "topic_log")))
-    jobs.write_changes(counts, f"{out}/changes", f"{out}/_checkpoint", available_now=True).awaitTermination()
-    return jobs.latest(spark, f"{out}/changes", ["vehicle_make"], "count", "vehicle_make string, count bigint")
+    start_make_counts(spark, table_path(root, "topic_log"), f"{out}/changes", f"{out}/_checkpoint").awaitTermination()
+    return make_counts(spark, f"{out}/changes", f"{out}/_checkpoint")
 
 
-def recent_parties_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Party messages whose collision message is recent, joined as two streams.
+def start_recent_children(spark: SparkSession, source: str, topic: str, out: str, checkpoint: str,
+                          available_now: bool = True):
+    """Start writing to ``out`` the messages of ``topic`` (parties or victims) whose collision message is recent.
 
-    Party case ids that hold a large share of the log when the job starts
-    are salted in the join.
+    Case ids that hold a large share of the topic at the first start are
+    salted in the join; they are kept beside the checkpoint for restarts.
     """
-    out = run_folder(spark, "recent-parties")
-    path = table_path(root, "topic_log")
-    hot = hot_keys(parse_messages(read_log(spark, path), PARTIES_TOPIC), "case_id")
-    stream = jobs.recent_party_messages(read_log_stream(spark, path), hot=hot)
-    (stream.writeStream.format("parquet").option("path", f"{out}/rows")
-     .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start()
-     .awaitTermination())
-    return spark.read.schema("topic string, partition int, offset bigint, value_text string") \
-        .parquet(f"{out}/rows")
+    hot = _hot_ids(spark, source, topic, checkpoint)
+    writer = (jobs.recent_child_messages(read_log_stream(spark, source), topic, hot=hot).writeStream.format("parquet")
+              .option("path", out).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _recent_children(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    out = run_folder(spark, f"recent-{topic.lower()}")
+    start_recent_children(spark, table_path(root, "topic_log"), topic, f"{out}/rows", f"{out}/_checkpoint").awaitTermination()
+    return spark.read.schema("topic string, partition int, offset bigint, value_text string").parquet(f"{out}/rows")
+
+
+def recent_parties_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """Party messages whose collision message is recent, joined as two streams."""
+    return _recent_children(spark, root, PARTIES_TOPIC)
+
+
+def streaming_recent_victims_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """Victim messages whose collision message is recent, joined as two streams."""
+    return _recent_children(spark, root, VICTIMS_TOPIC)
+
+
+def start_county_counts(spark: SparkSession, transport: Transport, counties: DataFrame, out: str, checkpoint: str,
+                        available_now: bool = True):
+    """Start the running count of combined records per county, placed by the county shapes."""
+    rows = jobs.parse_combined(read_topics_stream(spark, transport, [COMBINED_TOPIC])).select("longitude", "latitude")
+    usable = with_both_coordinates(rows).where(~F.isnan("longitude") & ~F.isnan("latitude"))
+    counts = locate_points(usable, counties).groupBy("county_name").agg(F.count(F.lit(1)).alias("collisions"))
+    return jobs.write_changes(counts, out, checkpoint, available_now)
+
+
+def county_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """The counts that ``start_county_counts`` has reached."""
+    return jobs.latest(spark, out, ["county_name"], "collisions", "county_name string, collisions bigint", checkpoint)
 
 
 def streaming_county_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running count of combined records per county, placed by the county shapes."""
+    """Running count of combined records per county, landed batch by batch."""
     transport, _ = run_combine(spark, root)
     out = run_folder(spark, "county-counts")
-    records = read_topics_stream(spark, transport, [COMBINED_TOPIC])
-    rows = jobs.parse_combined(records).select("longitude", "latitude")
-    usable = rows.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-                        & ~F.isnan("longitude") & ~F.isnan("latitude"))
-    located = locate_points(usable, polygons(spark, root))
-    counts = located.groupBy("county_name").agg(F.count(F.lit(1)).alias("collisions"))
-    jobs.write_changes(counts, f"{out}/changes", f"{out}/_checkpoint", available_now=True).awaitTermination()
-    return jobs.latest(spark, f"{out}/changes", ["county_name"], "collisions",
-                       "county_name string, collisions bigint")
+    start_county_counts(spark, transport, polygons(spark, root), f"{out}/changes", f"{out}/_checkpoint").awaitTermination()
+    return county_counts(spark, f"{out}/changes", f"{out}/_checkpoint")
 
 
 def map_points_from_log(spark: SparkSession, root: str, n: int = 10_000) -> DataFrame:

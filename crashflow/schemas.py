@@ -93,10 +93,6 @@ def struct(ddl: str) -> StructType:
     return StructType(fields)
 
 
-def field_names(ddl: str) -> list[str]:
-    return struct(ddl).fieldNames()
-
-
 COLLISION_SCHEMA = struct(COLLISION_DDL)
 PARTY_SCHEMA = struct(PARTY_DDL)
 VICTIM_SCHEMA = struct(VICTIM_DDL)

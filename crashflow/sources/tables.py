@@ -52,11 +52,6 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def drop_first_column(df: DataFrame) -> DataFrame:
-    """Drop the first column by position, whatever its name (an exporter's row number)."""
-    return df.drop(df.columns[0])
-
-
 def scan_geojson(spark: SparkSession, path: str, name_property: str = "CountyName") -> DataFrame:
     """Read a GeoJSON FeatureCollection file into the county-shape columns.
 

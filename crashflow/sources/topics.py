@@ -20,7 +20,7 @@ LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 # Upper bounds on one micro-batch, so that replaying a large backlog (a
 # backfill with availableNow included) runs as many bounded batches rather
 # than one batch holding the whole log.
-MAX_FILES_PER_TRIGGER = 1000
+MAX_BYTES_PER_TRIGGER = 20_000_000_000
 MAX_OFFSETS_PER_TRIGGER = 50_000_000
 
 
@@ -70,7 +70,7 @@ def read_log_stream(spark: SparkSession, path: str) -> DataFrame:
     pattern that matches only it, because the file stream source watches
     folders.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     if _is_directory(spark, path):
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -106,7 +106,7 @@ def read_topics_stream(spark: SparkSession, transport: Transport, topics: list[s
         for k, v in transport.options.items():
             reader = reader.option(k, v)
         return reader.load().select(*LOG_COLUMNS)
-    frames = [spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    frames = [spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
               .parquet(transport.topic_path(t)) for t in topics]
     out = frames[0]
     for f in frames[1:]:

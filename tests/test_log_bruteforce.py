@@ -92,7 +92,11 @@ def test_recent_parties_from_log_match_python(spark, messages):
 
 
 def test_map_points_from_log_order(spark, data_dir):
-    rows = streams.map_points_from_log(spark, f"{data_dir}/sf0.01").collect()
-    assert 0 < len(rows) <= 10_000
-    assert all(r.longitude is not None and r.latitude is not None for r in rows)
-    assert not any(isinstance(r.longitude, float) and math.isinf(r.longitude) for r in rows)
+    root = f"{data_dir}/sf0.01"
+    records = [json.loads(r.value) for r in streams.combine_collision_stream(spark, root).collect()]
+    points = [(r["case_id"], r["longitude"], r["latitude"]) for r in records
+              if r["longitude"] is not None and r["latitude"] is not None]
+    # NaN sorts after every number.
+    points.sort(key=lambda p: (p[0].encode(), *((math.isnan(x), 0 if math.isnan(x) else x) for x in p[1:])))
+    got = [(r.longitude, r.latitude) for r in streams.map_points_from_log(spark, root, n=500).collect()]
+    assert len(got) == 500 and list(map(repr, got)) == [repr(p[1:]) for p in points[:500]]
\ No newline at end of file

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff
-from crashflow.plans import locations, log, makes, quality
+from crashflow.plans import casualties, locations, log, makes, quality
 
 CASES = [
     (makes.recent_collisions, makes.RECENT_COLLISIONS_SQL),
@@ -14,6 +14,8 @@ CASES = [
     (makes.make_ranking, makes.MAKE_RANKING_SQL),
     (makes.make_bar_lengths, makes.MAKE_BAR_LENGTHS_SQL),
     (makes.distinct_collisions_per_make, makes.DISTINCT_COLLISIONS_PER_MAKE_SQL),
+    (casualties.victim_injury_summary, casualties.VICTIM_INJURY_SUMMARY_SQL),
+    (casualties.collisions_per_month, casualties.COLLISIONS_PER_MONTH_SQL),
     (locations.clean_coordinates, locations.CLEAN_COORDINATES_SQL),
     (locations.coordinate_rejects, locations.COORDINATE_REJECTS_SQL),
     (locations.combine_batch, locations.COMBINE_BATCH_SQL),

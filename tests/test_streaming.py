@@ -130,7 +130,7 @@ def test_streaming_make_counts_restart_equals_batch(spark, scratch):
     _write_log(spark, logdir, [("PARTIES", 4, "5", party("Ardent")), ("PARTIES", 5, "6", party(""))], "p2")
     run()
     got = {r.vehicle_make: r["count"] for r in jobs.latest(spark, changes, ["vehicle_make"], "count",
-                                                             "vehicle_make string, count bigint").collect()}
+                                                             "vehicle_make string, count bigint", ck).collect()}
     assert got == {"Ardent": 2, "ARDENT": 1, "": 1}
 
 
@@ -145,7 +145,7 @@ def test_recent_party_messages_wait_for_their_collision(spark, scratch):
 
     def run():
         # "A" is treated as a hot id, so its parties and state are salted.
-        stream = jobs.recent_party_messages(read_log_stream(spark, logdir), hot=["A"], buckets=4)
+        stream = jobs.recent_child_messages(read_log_stream(spark, logdir), hot=["A"], buckets=4)
         stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck) \
             .trigger(availableNow=True).start().awaitTermination()
 
@@ -173,7 +173,7 @@ def test_refresh_reports_equal_the_table_reports(spark, data_dir, scratch):
 
 def test_backlog_runs_as_bounded_batches(spark, scratch, monkeypatch):
     from crashflow.sources import topics
-    monkeypatch.setattr(topics, "MAX_FILES_PER_TRIGGER", 1)
+    monkeypatch.setattr(topics, "MAX_BYTES_PER_TRIGGER", 1)
     logdir = f"{scratch}/log"
     for i in range(3):
         _write_log(spark, logdir, [("COORDINATES", i, f"K{i}", _coord(f"K{i}", 1.0, 2.0)),
