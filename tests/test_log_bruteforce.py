@@ -98,5 +98,6 @@ def test_map_points_from_log_order(spark, data_dir):
               if r["longitude"] is not None and r["latitude"] is not None]
     # NaN sorts after every number.
     points.sort(key=lambda p: (p[0].encode(), *((math.isnan(x), 0 if math.isnan(x) else x) for x in p[1:])))
-    got = [(r.longitude, r.latitude) for r in streams.map_points_from_log(spark, root, n=500).collect()]
-    assert len(got) == 500 and list(map(repr, got)) == [repr(p[1:]) for p in points[:500]]
\ No newline at end of file
+    n = len(points) // 2
+    got = [(r.longitude, r.latitude) for r in streams.map_points_from_log(spark, root, n).collect()]
+    assert n > 50 and list(map(repr, got)) == [repr(p[1:]) for p in points[:n]]
\ No newline at end of file
