@@ -28,7 +28,7 @@ from crashflow.llm.packs import PACKED, pack, unpack
 BACKOFF = 0.4
 KNOWN_WORDS = 100_000     # most frequent words whose counts go to every task
 VERY_FREQUENT = 1000      # a word this frequent stands for a thousandth of the corpus or more
-SHARD_WORDS = 1_000_000   # pairs that meet in one task, on average
+SHARD_WORDS = 1_500_000   # pairs that meet in one task, on average
 BATCH_WORDS = 1_000_000   # words that are packed together
 WORD_CACHE = 300_000      # hashes of words that a worker remembers
 NO_ID = (1 << 63) - 1     # stands for a null doc_id
@@ -167,10 +167,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
         scores = np.log(np.where(n_pair > 1, n_pair / n_before, BACKOFF * own_share))
         open_ = (n_pair == 1) & (word >= len(counts))
         some, place = np.unique(docs, return_inverse=True)
-        return pa.table({"doc_id": np.concatenate([some, docs[open_]]),
-                         "n_words": np.zeros(len(some) + open_.sum(), np.int64),
-                         "score": np.concatenate([np.bincount(place, scores), np.zeros(open_.sum())]),
-                         "word": np.concatenate([np.full(len(some), -1), word[open_]])})
+        # The row with a document's sum also takes its first open word; further ones get rows of their own.
+        at, first = np.unique(place[open_], return_index=True)
+        open_at = np.flatnonzero(open_)
+        start, more = np.full(len(some), -1), np.delete(open_at, first)
+        start[at] = word[open_at[first]]
+        return pa.table({"doc_id": np.concatenate([some, docs[more]]), "n_words": np.zeros(len(some) + len(more), np.int64),
+                         "score": np.concatenate([np.bincount(place, scores), np.zeros(len(more))]),
+                         "word": np.concatenate([start, word[more]])})
 
     found = own.mapInArrow(spread, PACKED).groupBy("shard").applyInArrow(
         look_up, "doc_id long, n_words long, score double, word long")
