@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import argparse
 
-from crashflow.plans import locations, log, makes, quality, streams
+from crashflow.plans import casualties, locations, log, makes, quality, streams
 from crashflow.session import build_session
 
-MODULES = (makes, locations, quality, log, streams)
+MODULES = (makes, casualties, locations, quality, log, streams)
 
 
 def find_job(name: str):
