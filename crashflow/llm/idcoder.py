@@ -8,7 +8,8 @@ Inside a block, the two last ids (order 2) and the last id (order 1) each
 predict the next one: the id that followed them last time, trusted by how
 often such a guess has come true. One symbol, whose odds are learnt for every
 mix of both trusts, says which guess holds. Where neither does, the id is
-coded by the frequencies of its two halves so far (order 0).
+coded by the frequencies of its two halves so far (order 0). Guesses change
+with every id, odds and frequencies at the steps in ``REFRESH``.
 """
 
 from __future__ import annotations
@@ -20,162 +21,191 @@ import numpy as np
 
 BLOCK = 2048                 # ids of a full block
 HEADER = struct.Struct("<4sII")  # magic, number of ids, checksum of the ids as unsigned 32-bit integers
-MAGIC = b"IDS1"
+MAGIC = b"IDS2"
 SLOTS = 1024                 # remembered contexts of each order
-REFRESH = 128                # ids between updates of the order-0 frequencies
-ONE = 1 << 16                # odds are parts of this
-TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-WORD = np.uint64(16)
-
-
-class RangeLanes:
-    """Range coders side by side: 64-bit intervals that give out or take in 16 bits at a time."""
-
-    def __init__(self, lanes: int, words: np.ndarray | None = None, capacity: int = 0) -> None:
-        self.low = np.zeros(lanes, np.uint64)
-        self.range = np.full(lanes, ~np.uint64(0))
-        self.at = np.zeros(lanes, np.int64)
-        self.decoding = words is not None
-        self.words = words if self.decoding else np.zeros((lanes, capacity), np.uint16)
-        self.code = np.zeros(lanes, np.uint64)
-        if self.decoding:
-            for _ in range(4):
-                self._take(np.arange(lanes))
-
-    def _take(self, lane: np.ndarray) -> None:
-        self.code[lane] = (self.code[lane] << WORD) | self.words[lane, self.at[lane]]
-        self.at[lane] += 1
-
-    def target(self, lane: np.ndarray | slice, total: int) -> np.ndarray:
-        """Where in [0, total) the coded symbol of each lane lies."""
-        part = self.range[lane] // np.uint64(total)
-        return np.minimum((self.code[lane] - self.low[lane]) // part, np.uint64(total - 1)).astype(np.int64)
-
-    def narrow(self, lane: np.ndarray | slice, start: np.ndarray, width: np.ndarray, total: int) -> None:
-        """Code [start, start + width) of ``total`` in the given lanes."""
-        part = self.range[lane] // np.uint64(total)
-        span = part * width.astype(np.uint64)
-        self.low[lane] += part * start.astype(np.uint64)
-        self.range[lane] = span
-        out = np.flatnonzero(span < BOTTOM)
-        if not isinstance(lane, slice):
-            out = lane[out]
-        while len(out):
-            low, span = self.low[out], self.range[out]
-            # An interval across a boundary of the leading word is cut there, so no carry can follow.
-            across = (low ^ (low + span)) >= TOP
-            if across.any():
-                span[across] = (~low[across] + np.uint64(1)) & (BOTTOM - np.uint64(1))
-            if self.decoding:
-                self._take(out)
-            else:
-                self.words[out, self.at[out]] = low >> np.uint64(48)
-                self.at[out] += 1
-            self.low[out], self.range[out] = low << WORD, (span := span << WORD)
-            out = out[span < BOTTOM]
+REFRESH = [0, 16, 48, 112, 240, 496, 752, 1008, 1264, 1520, 1776, BLOCK]
+ODDS_BITS, HALF_BITS = 10, 12    # odds of guesses and frequencies of halves are parts of these powers of two
+LEAST = 1 << 32              # intervals are kept between this and 2^48, and move by words of 16 bits
+
+
+class Writer:
+    """Range encoders side by side."""
+
+    def __init__(self, lanes: int, steps: int) -> None:
+        self.low, self.range = np.zeros(lanes, np.int64), np.full(lanes, (1 << 48) - 1)
+        self.words = np.zeros((lanes, 5 * steps // 2 + 16), np.int32)
+        self.at = np.arange(lanes) * self.words.shape[1]
+
+    def narrow(self, start: np.ndarray, width: np.ndarray, bits: int) -> None:
+        """Code [start, start + width) of 2^bits in the first lanes."""
+        part = self.range[:len(start)] >> bits
+        self.low[:len(start)] += part * start
+        np.multiply(part, width, out=self.range[:len(start)])
+
+    def shift(self, lanes: int) -> None:
+        """Give out the leading words of intervals that have become small."""
+        low, span, at, words = self.low[:lanes], self.range[:lanes], self.at[:lanes], self.words.reshape(-1)
+        small = span < LEAST
+        words[at] = low >> 32  # overwritten later where the interval isn't small
+        at += small
+        np.copyto(low, (low & LEAST - 1) << 16, where=small)
+        span <<= small * np.int64(16)
+        while len(few := np.flatnonzero(span < LEAST)):
+            words[at[few]] = low[few] >> 32
+            at[few] += 1
+            low[few] = (low[few] & LEAST - 1) << 16
+            span[few] <<= 16
 
     def finish(self) -> list[bytes]:
-        for shift in (48, 32, 16, 0):
-            self.words[np.arange(len(self.low)), self.at] = (self.low >> np.uint64(shift)).astype(np.uint16)
+        for _ in range(3):
+            self.words.reshape(-1)[self.at] = self.low >> 32
+            self.low = (self.low & LEAST - 1) << 16
             self.at += 1
-        return [row[:n].astype("<u2").tobytes() for row, n in zip(self.words, self.at)]
+        while (carry := self.words >> 16).any():
+            self.words &= 0xFFFF
+            self.words[:, :-1] += carry[:, 1:]
+        used = self.at - np.arange(len(self.at)) * self.words.shape[1]
+        return [row[:n].astype("<u2").tobytes() for row, n in zip(self.words, used)]
+
+
+class Reader:
+    """Range decoders side by side: ``low`` is how far the coded number lies above the interval's start."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words, self.at = words, np.arange(len(words)) * words.shape[1] + 3
+        self.low = words[:, :3].astype(np.int64) @ np.array([LEAST, 1 << 16, 1])
+        self.range = np.full(len(words), (1 << 48) - 1)
+
+    def target(self, lanes: int, bits: int) -> np.ndarray:
+        """Where in [0, 2^bits) the coded symbol lies. Both numbers are below 2^48, so the quotient is exact."""
+        return np.minimum((self.low[:lanes] / (self.range[:lanes] >> bits)).astype(np.int64), (1 << bits) - 1)
+
+    def narrow(self, start: np.ndarray, width: np.ndarray, bits: int) -> None:
+        part = self.range[:len(start)] >> bits
+        self.low[:len(start)] -= part * start
+        np.multiply(part, width, out=self.range[:len(start)])
 
+    def shift(self, lanes: int) -> None:
+        low, span, at, words = self.low[:lanes], self.range[:lanes], self.at[:lanes], self.words.reshape(-1)
+        small = span < LEAST
+        np.copyto(low, (low << 16) | words.take(at, mode="clip"), where=small)
+        at += small
+        span <<= small * np.int64(16)
+        while len(few := np.flatnonzero(span < LEAST)):
+            low[few] = (low[few] << 16) | words.take(at[few], mode="clip")
+            at[few] += 1
+            span[few] <<= 16
 
-class Mixer:
-    """The adaptive models of every lane."""
+
+class Frequencies:
+    """Order-0 frequencies of one half of the ids, of every lane."""
 
     def __init__(self, lanes: int) -> None:
-        self.lane = np.arange(lanes)
-        self.guess = np.zeros((2, lanes * SLOTS), np.int32)  # four times the id, plus its trust of 0 to 3
-        self.last = np.zeros((2, lanes), np.int64)
-        # Per lane and mix of trusts: the upper ends of "order 2 is right" and of "order 1 is right".
-        self.odds = np.tile(np.int32([[ONE // 4], [ONE // 2]]), lanes * 32)
-        self.seen = np.ones((2, lanes, 256), np.int32)
-        self.steps = 0
-        self.frequencies()
-
-    def shrink(self, lanes: int) -> None:
-        """Drop the lanes whose blocks have ended."""
-        self.lane, self.last = self.lane[:lanes], self.last[:, :lanes]
-        self.seen = np.ascontiguousarray(self.seen[:, :lanes])
-        self.upto = np.ascontiguousarray(self.upto[:, :lanes])
-
-    def frequencies(self) -> None:
-        self.upto = np.cumsum(self.seen, axis=2, dtype=np.int32)
-        self.total = 256 + self.steps
-
-    def predict(self) -> None:
-        """The guesses of both orders, and the mix of their trusts, of each lane."""
-        one, two = self.last
-        base = self.lane * SLOTS
-        self.slot = base + ((one * 40503 + two * 30011 >> 3) & SLOTS - 1), base + (one & SLOTS - 1)
-        held = [self.guess[k].take(self.slot[k]) for k in (0, 1)]
-        self.far, self.near = held[0] >> 2, held[1] >> 2
-        self.trusts = [held[0] & 3, held[1] & 3]
-        self.mix = self.lane * 32 + (self.trusts[0] * 4 + self.trusts[1] + 16 * (self.far == self.near))
-        self.right = [self.odds[k].take(self.mix) for k in (0, 1)]
-
-    def interval(self, half: int, lane: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Order-0 interval (start, width) of a byte of the id."""
-        at = lane * 256 + part
-        end = self.upto[half].reshape(-1).take(at)
-        before = np.where(part > 0, self.upto[half].reshape(-1).take(np.maximum(at - 1, 0)), 0)
-        return before, end - before
-
-    def find(self, half: int, lane: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """The byte whose order-0 interval holds the target: first its sixteen, then itself."""
-        rows = self.upto[half].reshape(-1, 16)
-        tops = self.upto[half][:, 15::16].take(lane, 0)
-        block = (tops <= target[:, None]).sum(1)
-        return block * 16 + (rows.take(lane * 16 + block, 0) <= target[:, None]).sum(1)
-
-    def learn(self, ids: np.ndarray, symbol: np.ndarray) -> None:
-        for k, low, high in ((0, 32, ONE - 64), (1, 64, ONE - 32)):
-            odds = self.right[k]
-            self.odds[k][self.mix] = odds + (np.where(symbol <= k, high, low) - odds >> 4)
-            hit = (self.far, self.near)[k] == ids
-            self.guess[k][self.slot[k]] = ids * 4 + np.minimum(self.trusts[k] + 1, 3) * hit
-        self.seen[0].reshape(-1)[self.lane * 256 + (ids >> 8)] += 1
-        self.seen[1].reshape(-1)[self.lane * 256 + (ids & 255)] += 1
-        self.last = np.stack([ids, self.last[0]])
-        self.steps += 1
-        if self.steps % REFRESH == 0 or self.steps in (8, 16, 32, 64):
-            self.frequencies()
-
-
-def _run(count: np.ndarray, coder: RangeLanes, ids: np.ndarray) -> None:
-    """Code or decode ``ids`` [step, lane]; lanes are sorted by falling count, so the active ones come first."""
-    mixer = Mixer(len(count))
-    for step in range(int(count[0])):
-        active = int(np.searchsorted(-count, -step))
-        if active < len(mixer.lane):
-            mixer.shrink(active)
-        mixer.predict()
-        every, (first, second) = slice(0, active), mixer.right
-        if coder.decoding:
-            at = coder.target(every, ONE)
-            symbol = (at >= first).astype(np.int64) + (at >= second)
-            now = np.where(symbol == 0, mixer.far, mixer.near).astype(np.int64)
-        else:
-            now = ids[step, :active].astype(np.int64)
-            symbol = np.where(now == mixer.far, 0, 2 - (now == mixer.near))
-        start = np.where(symbol == 0, 0, np.where(symbol == 1, first, second))
-        end = np.where(symbol == 0, first, np.where(symbol == 1, second, ONE))
-        coder.narrow(every, start, end - start, ONE)
-        miss = np.flatnonzero(symbol == 2)
-        if len(miss):
-            value = np.zeros(len(miss), np.int64) if coder.decoding else now[miss]
-            for half, shift in ((0, 8), (1, 0)):
-                if coder.decoding:
-                    part = mixer.find(half, miss, coder.target(miss, mixer.total))
-                    value |= part << shift
-                else:
-                    part = (value >> shift) & 255
-                coder.narrow(miss, *mixer.interval(half, miss, part), mixer.total)
-            now[miss] = value
-        if coder.decoding:
-            ids[step, :active] = now
-        mixer.learn(now, symbol)
+        self.seen = np.ones((lanes, 256), np.int32)
+
+    def refresh(self, lanes: int) -> None:
+        seen = self.seen[:lanes]
+        upto = np.cumsum(seen, axis=1, dtype=np.int32)
+        upto = upto * ((1 << HALF_BITS) - 256) // upto[:, -1:] + np.arange(1, 257, dtype=np.int32)
+        start = np.zeros_like(upto)
+        start[:, 1:] = upto[:, :-1]
+        self.table = (start << 13 | upto - start).reshape(-1)  # start and width in one number, in order of start
+        self.tops = np.ascontiguousarray(self.table.reshape(lanes, 16, 16)[:, :, 0].T)
+        self.base = np.arange(lanes) * 256
+
+    def learn(self, halves: np.ndarray) -> None:
+        """Count the halves [step, lane] coded since the last refresh; each weighs four times a first guess."""
+        lanes = halves.shape[1]
+        self.seen[:lanes] += 4 * np.bincount((halves + self.base).reshape(-1), minlength=lanes * 256) \
+            .reshape(lanes, 256).astype(np.int32)
+
+    def find(self, target: np.ndarray) -> np.ndarray:
+        """The half whose interval holds the target: first its sixteen, then by halving."""
+        key = (target << 13 | 8191).astype(np.int32)
+        at = self.base + ((self.tops <= key).view(np.uint8).sum(0, dtype=np.uint8) - np.int64(1)) * 16
+        for step in (8, 4, 2, 1):
+            at += (self.table.take(at + step) <= key) * np.int64(step)
+        return at - self.base
+
+
+def _odds(counts: np.ndarray) -> np.ndarray:
+    """Upper ends of "order 2 is right" and "order 1 is right" in one number, for each lane and mix of trusts."""
+    total, most = counts.sum(-1), 1 << ODDS_BITS
+    first = np.clip(counts[..., 0] * most // total, 8, most - 24)
+    second = np.clip((counts[..., 0] + counts[..., 1]) * most // total, first + 8, most - 8)
+    return (first << ODDS_BITS | second).reshape(-1)
+
+
+def _run(count: np.ndarray, coder: Writer | Reader, ids: np.ndarray) -> None:
+    """Code or decode ``ids`` [step, lane]; lanes are sorted by falling count, so the active ones come first.
+
+    A lane goes on to the next refresh after its last id, with ids of zero.
+    """
+    every = len(count)
+    decoding = isinstance(coder, Reader)
+    guess = np.zeros((2, every * SLOTS), np.int32)  # four times the id, plus its trust of 0 to 3
+    one = two = np.zeros(every, np.int64)
+    high, low = Frequencies(every), Frequencies(every)
+    trust = np.arange(32)
+    counts = np.tile(np.stack([1 + 4 * (trust >> 2 & 3), 1 + 2 * (trust & 3), np.full(32, 6), np.zeros(32, int)], 1),
+                     (every, 1, 1))
+    whole = np.int64(1 << 2 * HALF_BITS)
+    for begin, stop in zip(REFRESH, REFRESH[1:]):
+        lanes = int(np.searchsorted(-count, -begin))
+        if not lanes:
+            break
+        high.refresh(lanes)
+        low.refresh(lanes)
+        odds = _odds(counts[:lanes])
+        lane, one, two = np.arange(lanes), one[:lanes], two[:lanes]
+        slots, mixes, events = lane * SLOTS, lane * 32, np.empty((stop - begin, lanes), np.int64)
+        for step in range(begin, stop):
+            far_slot = slots + ((one * 40503 + two * 30011 >> 3) & SLOTS - 1)
+            near_slot = slots + (one & SLOTS - 1)
+            far_held, near_held = guess[0].take(far_slot), guess[1].take(near_slot)
+            far, near = far_held >> 2, near_held >> 2
+            mix = mixes + (((far_held & 3) << 2 | near_held & 3) + (far == near) * np.int32(16))
+            both = odds.take(mix)
+            first, second = both >> ODDS_BITS, both & (1 << ODDS_BITS) - 1
+            if decoding:
+                at = coder.target(lanes, ODDS_BITS)
+                miss, right = at >= second, at < first
+            else:
+                now = ids[step, :lanes]
+                right = now == far
+                miss = ~(right | (now == near))
+            start = np.where(miss, second, np.where(right, 0, first))
+            end = np.where(miss, 1 << ODDS_BITS, np.where(right, first, second))
+            coder.narrow(start, end - start, ODDS_BITS)
+            if decoding:
+                at = coder.target(lanes, 2 * HALF_BITS)
+                upper = high.find(at >> HALF_BITS)
+            else:
+                upper = now >> 8
+            held = high.table.take(high.base + upper)
+            start, width = (held >> 13).astype(np.int64) << HALF_BITS, (held & 8191).astype(np.int64)
+            if decoding:
+                lower = low.find(np.minimum(((at - start) / width).astype(np.int64), (1 << HALF_BITS) - 1))
+                now = np.where(miss, upper << 8 | lower, np.where(right, far, near))
+                ids[step, :lanes] = now
+            else:
+                lower = now & 255
+            held = low.table.take(low.base + lower)
+            coder.narrow((start + width * (held >> 13)) * miss, np.where(miss, width * (held & 8191), whole), 2 * HALF_BITS)
+            coder.shift(lanes)
+            events[step - begin] = mix * 4 + np.where(miss, 2, ~right)
+            fresh = now << 2
+            guess[0][far_slot] = np.where(now == far, np.minimum(far_held + 1, fresh + 3), fresh)
+            guess[1][near_slot] = np.where(now == near, np.minimum(near_held + 1, fresh + 3), fresh)
+            one, two = now, one
+        counts[:lanes] += 4 * np.bincount(events.reshape(-1), minlength=lanes * 128).reshape(lanes, 32, 4)
+        high.learn(ids[begin:stop, :lanes] >> 8)
+        low.learn(ids[begin:stop, :lanes] & 255)
+
+
+def _steps(longest: int) -> int:
+    """Steps until the first refresh at or after the end of the longest block."""
+    return next(stop for stop in REFRESH if stop >= longest)
 
 
 def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
@@ -185,12 +215,12 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
     out = [b""] * len(blocks)
     if not len(count):
         return out
-    ids = np.zeros((max(1, count[0]), len(count)), np.int32)
+    ids = np.zeros((_steps(count[0]), len(count)), np.int64)
     for lane, k in enumerate(order):
-        if len(blocks[k]) and (blocks[k].max() >= ONE or blocks[k].min() < 0):
+        if len(blocks[k]) and (blocks[k].max() >= 1 << 16 or blocks[k].min() < 0):
             raise ValueError("ids must lie between 0 and 65,535")
         ids[:len(blocks[k]), lane] = blocks[k]
-    coder = RangeLanes(len(count), capacity=3 * len(ids) + 16)
+    coder = Writer(len(count), len(ids))
     _run(count, coder, ids)
     for k, words in zip(order, coder.finish()):
         out[k] = HEADER.pack(MAGIC, len(blocks[k]), zlib.crc32(blocks[k].astype("<u4").tobytes())) + words
@@ -200,7 +230,7 @@ def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
 def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
     """The ids of each block; fails if one doesn't match its checksum."""
     heads = [HEADER.unpack_from(x) for x in coded]
-    if any(h[0] != MAGIC for h in heads):
+    if any(h[0] != MAGIC or h[1] > BLOCK for h in heads):
         raise ValueError("not a block of coded ids")
     order = sorted(range(len(coded)), key=lambda k: -heads[k][1])
     count = np.array([heads[k][1] for k in order])
@@ -211,8 +241,8 @@ def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
     for lane, k in enumerate(order):
         part = np.frombuffer(coded[k], "<u2", offset=HEADER.size)
         words[lane, :len(part)] = part
-    ids = np.zeros((max(1, count[0]), len(count)), np.int32)
-    _run(count, RangeLanes(len(count), words), ids)
+    ids = np.zeros((_steps(count[0]), len(count)), np.int64)
+    _run(count, Reader(words), ids)
     for lane, k in enumerate(order):
         out[k] = ids[:count[lane], lane].astype("<u4")
         if zlib.crc32(out[k].tobytes()) != heads[k][2]:

@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 from crashflow.llm.idcoder import BLOCK, decode_blocks, encode_blocks
 
 SEGMENT_IDS = 128 * BLOCK  # ids after which a segment ends
-LANES = 2048               # blocks coded side by side
+LANES = 4096               # blocks coded side by side
 WORDS = 400_000            # encoded words that a worker remembers
+CLOSING = b".,;:!?"        # marks that end a word
 STORED = ("part int, before long, n_ids long, doc_ids array<long>, n_tokens array<long>, blocks array<binary>")
 
 
@@ -32,7 +34,9 @@ class WordEncoder:
     """Ids of texts whose tokenizer treats words between white space on their own.
 
     Such a tokenizer gives a text the ids of its words, one after another, so
-    each distinct word is encoded once.
+    each distinct word is encoded once. If it also ignores case and sets
+    closing marks apart, as trials at the start show, words that differ only in
+    these share their ids.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,38 +44,88 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(os.path.expandvars(path))
+        stone = self.whole(["stone"])[0]
+        self.folds = self.whole(["STONE"])[0] == stone
+        self.parts = self.whole(["stone?!", "7."]) == [stone + self.whole(["?!"])[0], self.whole(["7"])[0] + self.whole(["."])[0]]
         self.reset()
 
+    def whole(self, words: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     def reset(self) -> None:
         self.number: dict[bytes, int] = {}
-        self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids, self.starts, self.lengths = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def forget(self) -> None:
+        """Keep only the words met more than once since the last time, at most half of the table."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[:WORDS // 2]])
+        names = list(self.number)
+        ids, lengths = self.gather(kept), self.lengths[kept]
+        self.reset()
+        self.add([names[k] for k in kept.tolist()], ids, lengths)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Encode the words and add them to the table of known ones."""
-        found = [x.ids for x in self.tokenizer.encode_batch([w.decode("utf-8", "surrogatepass") for w in words],
-                                                            add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int32, len(found))
+    def gather(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words with these numbers, one after another."""
+        lengths = self.lengths[at]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())]
+
+    def add(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.int32, lengths.sum())])
+        self.ids = np.concatenate([self.ids, ids])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words and add them to the table."""
+        closed, stems, marks, plain = [], [], [], {}
+        for word in words:
+            stem = word.rstrip(CLOSING) if self.parts else word
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                closed.append(word)
+                stems.append(stem)
+                marks.append(word[len(stem):])
+            else:
+                plain[word] = None
+        new = [w for w in plain | dict.fromkeys(stems) | dict.fromkeys(marks) if w not in self.number]
+        pieces = self.tokenizer.model.tokenize
+        letters = [self.folds and self.parts and w.isalpha() and w.islower() for w in new]
+        others = iter(self.whole([w.decode("utf-8", "surrogatepass") for w, plain in zip(new, letters) if not plain]))
+        found = [[t.id for t in pieces(w.decode())] if plain else next(others) for w, plain in zip(new, letters)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.add(new, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum()), lengths)
+        if closed:
+            at = np.array([[self.number[w] for w in stems], [self.number[w] for w in marks]]).T
+            self.uses += np.bincount(at.reshape(-1), minlength=len(self.uses))
+            self.add(closed, self.gather(at.reshape(-1)), self.lengths[at].sum(1))
+
+    def split(self, text: str | None) -> list[bytes]:
+        """The words of a text, without capitals from A to Z where these change nothing.
+
+        A capital may matter before a combining accent and in the name of a special id.
+        """
+        data = (text or "").encode("utf-8", "surrogatepass")
+        if self.folds and not (b"\xcc" in data or b"\xcd" in data or b"<" in data):
+            data = data.lower()
+        return data.split()
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, each followed by ``end``; how many each text has)."""
-        words = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
-        flat = [w for part in words for w in part]
+        words = [self.split(t) for t in texts]
+        flat = list(chain.from_iterable(words))
         if len(self.number) > WORDS:
-            self.reset()
+            self.forget()
         new = [w for w in dict.fromkeys(flat) if w not in self.number]
         if new:
             self.learn(new)
         at = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
-        lengths = self.lengths[at]
-        before = np.cumsum(lengths) - lengths
-        ids = self.ids[np.repeat(self.starts[at] - before, lengths) + np.arange(lengths.sum())]
+        self.uses += np.bincount(at, minlength=len(self.uses))
         word_ends = np.cumsum([len(part) for part in words])
-        text_ends = np.concatenate([[0], np.cumsum(lengths)])[word_ends]
-        return np.insert(ids, text_ends, end), np.diff(text_ends, prepend=0) + 1
+        text_ends = np.concatenate([[0], np.cumsum(self.lengths[at])])[word_ends]
+        return np.insert(self.gather(at), text_ends, end), np.diff(text_ends, prepend=0) + 1
 
 
 @lru_cache(maxsize=1)
