@@ -6,10 +6,11 @@ Each works on a batch frame or a stream with the log's columns
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from crashflow.functions.records import is_json_object, parse_json, to_text
+from crashflow.functions.records import as_key, is_json_object, parse_json, to_text
 from crashflow.schemas import TOPIC_SCHEMAS
 
 
@@ -39,6 +40,12 @@ def parse_messages(log: DataFrame, topic: str, keep: tuple[str, ...] = ()) -> Da
     return parsed.select(*keep, *[F.col("__v")[f].alias(f) for f in schema.fieldNames()])
 
 
+def record_id(text: str, topic: str) -> Column:
+    """The id inside a record's JSON text, the first field of its topic's schema, as text; null if there is none."""
+    first = TOPIC_SCHEMAS[topic][0]
+    return as_key(parse_json(text, StructType([first]))[first.name])
+
+
 def backlog_summary(log: DataFrame) -> DataFrame:
     """Per topic and partition: messages, offset and time range, null keys and values."""
     return log.groupBy("topic", "partition").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashflow.operators.extract import recent_children
 from crashflow.operators.reports import (approx_distinct_per, approx_top_k, count_by, distinct_per,
                                          filter_present, rank_by_count, scale_to_max, top_k)
+from crashflow.operators.spellings import unify_spellings
 from crashflow.plans.common import recent, table
 
 # Parties of collisions processed on or after 2019-01-01 whose make is present.
@@ -81,6 +82,11 @@ def vehicle_make_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_by(counted_parties(spark, root), "vehicle_make")
 
 
+def vehicle_make_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The make that each vehicle_make text among recent parties stands for, with its party rows."""
+    return unify_spellings(vehicle_make_counts(spark, root), "vehicle_make", "make")
+
+
 def top_vehicle_makes(spark: SparkSession, root: str) -> DataFrame:
     """The ten most frequent makes among recent parties, ties broken by make."""
     return top_k(vehicle_make_counts(spark, root), "vehicle_make", 10)

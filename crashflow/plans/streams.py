@@ -8,7 +8,9 @@ in production the same builders run until stopped.
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +19,22 @@ from crashflow.functions.records import is_json_object, to_records, to_text
 from crashflow.operators.enrich import clean_coordinates, with_both_coordinates
 from crashflow.operators.extract import recent_children, recent_collisions
 from crashflow.operators.geo import locate_points
-from crashflow.operators.log import parse_messages
+from crashflow.operators.log import parse_messages, record_id
 from crashflow.operators.reports import cap_rows, count_by, top_k
 from crashflow.operators.skew import hot_keys
 from crashflow.plans.common import polygons, table
 from crashflow.schemas import (COLLISIONS_TOPIC, COMBINED_TOPIC, COORDINATES_TOPIC, PARTIES_TOPIC, VICTIMS_TOPIC)
 from crashflow.session import run_folder
 from crashflow.sinks import serving
-from crashflow.sinks.topics import publish_stream, publish_table
+from crashflow.sinks.topics import publish_new, publish_stream, publish_table
 from crashflow.sources.tables import table_path
 from crashflow.sources.topics import (Transport, read_log, read_log_stream, read_topics, read_topics_stream,
                                       records_text)
 from crashflow.streaming import jobs
 
 STORED_TOPICS = [COMBINED_TOPIC, PARTIES_TOPIC, VICTIMS_TOPIC]
+MAKE_COUNTS = jobs.last_value("vehicle_make", "count")
+COUNTY_COUNTS = jobs.last_value("county_name", "collisions")
 
 
 def _file_transport(spark: SparkSession, name: str) -> Transport:
@@ -39,41 +43,37 @@ def _file_transport(spark: SparkSession, name: str) -> Transport:
 
 # ----------------------------------------------------------------- ingest
 
-def recent_collision_records(spark: SparkSession, root: str) -> DataFrame:
-    """Recent collisions as (case_id key, JSON of all 73 columns) records."""
-    return to_records(recent_collisions(table(spark, root, "collisions")))
-
-
-def recent_party_records(spark: SparkSession, root: str) -> DataFrame:
-    return to_records(recent_children(table(spark, root, "parties"), table(spark, root, "collisions")))
-
-
-def recent_victim_records(spark: SparkSession, root: str) -> DataFrame:
-    return to_records(recent_children(table(spark, root, "victims"), table(spark, root, "collisions")))
-
-
-def coordinate_records(spark: SparkSession, root: str) -> DataFrame:
-    return to_records(clean_coordinates(table(spark, root, "coordinates_csv")), "case_id")
+def _recent_children_records(name: str):
+    return lambda spark, root, reports: to_records(recent_children(table(spark, root, name), reports))
 
 
+# For each topic, its records of (spark, folder holding the tables, collision reports).
 _INGEST = {
-    COLLISIONS_TOPIC: recent_collision_records,
-    PARTIES_TOPIC: recent_party_records,
-    VICTIMS_TOPIC: recent_victim_records,
-    COORDINATES_TOPIC: coordinate_records,
+    COLLISIONS_TOPIC: lambda spark, root, reports: to_records(recent_collisions(reports)),
+    PARTIES_TOPIC: _recent_children_records("parties"),
+    VICTIMS_TOPIC: _recent_children_records("victims"),
+    COORDINATES_TOPIC: lambda spark, root, reports: to_records(clean_coordinates(table(spark, root, "coordinates_csv")), "case_id"),
 }
 
 
-def ingest(spark: SparkSession, root: str, transport: Transport, topics: list[str] | None = None) -> None:
+def ingest(spark: SparkSession, root: str, transport: Transport, topics: list[str] | None = None,
+           before: str | None = None, only_new: bool = False) -> None:
     """Publish recent collisions, their parties and victims, and the cleaned
     coordinates, each to its own topic; returns once all have been written.
 
+    ``before`` leaves out collision reports processed on that date or later.
+    With ``only_new``, records that a topic already holds aren't published
+    again, so the ingest can be repeated, also after it stopped halfway.
     The topics are written by concurrent Spark jobs that share the cluster;
     any failure is raised after all have finished.
     """
     chosen = topics or list(_INGEST)
+    reports = table(spark, root, "collisions")
+    if before:
+        reports = reports.where(F.col("process_date") < before)
+    publish = publish_new if only_new else publish_table
     with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
-        futures = [pool.submit(publish_table, _INGEST[t](spark, root), transport, t) for t in chosen]
+        futures = [pool.submit(publish, _INGEST[t](spark, root, reports), transport, t) for t in chosen]
         for f in futures:
             f.result()
 
@@ -112,6 +112,21 @@ def ingest_all_topics(spark: SparkSession, root: str) -> DataFrame:
         "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def ingest_new_records(spark: SparkSession, root: str, cutoff: str = "2020-01-01") -> DataFrame:
+    """Ingest the tables as they stood at ``cutoff``, then as they are now; returns topic, key, value, run.
+
+    The second run publishes only what the topics don't hold yet, so repeated
+    ingests never count a record twice in the reports.
+    """
+    transport = _file_transport(spark, "ingest-new")
+    ingest(spark, root, transport, before=cutoff, only_new=True)
+    second = time.time_ns() // 1000
+    ingest(spark, root, transport, only_new=True)
+    return read_topics(spark, transport, list(_INGEST)).select(
+        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.when(F.unix_micros("timestamp") < second, 1).otherwise(2).alias("run"))
+
+
 # ------------------------------------------------------------- enrichment
 
 def _hot_ids(spark: SparkSession, source: str | Transport, topic: str, checkpoint: str, hot: list | None = None) -> list:
@@ -178,14 +193,38 @@ def _stored_stream(spark: SparkSession, root: str, topics: list[str]) -> DataFra
     return decoded.where(is_json_object("value_text"))
 
 
-def archive_topics(spark: SparkSession, root: str, topics: list[str] | None = None,
-                   records_per_file: int | None = None) -> DataFrame:
-    """Archive the chosen topics' JSON values as text, one folder per topic."""
-    topics = topics or STORED_TOPICS
+def _archive(spark: SparkSession, root: str, topics: list[str], records_per_file: int | None = None) -> str:
+    """Archive the chosen topics once; returns the archive's folder."""
     out = run_folder(spark, "archive")
     serving.archive_topics(_stored_stream(spark, root, topics), f"{out}/archive", f"{out}/_checkpoint",
                            records_per_file, available_now=True).awaitTermination()
-    return serving.read_archive(spark, f"{out}/archive")
+    return f"{out}/archive"
+
+
+def archive_topics(spark: SparkSession, root: str, topics: list[str] | None = None,
+                   records_per_file: int | None = None) -> DataFrame:
+    """Archive the chosen topics' JSON values as text, one folder per topic."""
+    return serving.read_archive(spark, _archive(spark, root, topics or STORED_TOPICS, records_per_file))
+
+
+def restore(spark: SparkSession, archive: str, transport: Transport, topics: list[str]) -> None:
+    """Publish every archived line to the topic it came from, after the log has lost it.
+
+    The archive holds no keys, so a record's key is the id in its text, or
+    null. Records that the topic still holds under that key aren't published
+    again, so a restore that stopped halfway can be repeated.
+    """
+    for topic in topics:
+        lines = serving.read_archive(spark, archive).where(F.col("topic") == topic)
+        publish_new(lines.select(record_id("line", topic).alias("key"), F.col("line").alias("value")), transport, topic)
+
+
+def restore_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the stored topics, then publish them anew from the archive; returns topic, key, value."""
+    transport = _file_transport(spark, "restored")
+    restore(spark, _archive(spark, root, STORED_TOPICS), transport, STORED_TOPICS)
+    return read_topics(spark, transport, STORED_TOPICS).select(
+        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def load_collections(spark: SparkSession, root: str, topics: list[str] | None = None) -> DataFrame:
@@ -203,14 +242,48 @@ def load_collections(spark: SparkSession, root: str, topics: list[str] | None =
     return result
 
 
+def _reached(spark: SparkSession, out: str, checkpoint: str, ddl: str, fold) -> DataFrame:
+    """The rows that the query on ``checkpoint`` has reached with ``jobs.write_changes``."""
+    return jobs.folded_changes(spark, out, serving.checkpoint_query_id(spark, checkpoint), ddl, fold).drop("batch_id")
+
+
+def start_current_records(spark: SparkSession, source: str, topic: str, out: str, checkpoint: str, available_now: bool = True):
+    """Start keeping the newest version of each record of ``topic`` in the serving table ``out``."""
+    versions = jobs.record_versions(read_log_stream(spark, source), topic)
+    return jobs.write_changes(versions, out, checkpoint, jobs.last_version, available_now)
+
+
+def stored_records(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """The records that ``start_current_records`` keeps, each once: record_id, partition, offset, doc.
+
+    The highest offset is newest within a partition of the log. Between the
+    newest messages of several partitions the latest timestamp decides, then
+    the highest partition.
+    """
+    ddl = "record_id string, partition int, offset bigint, timestamp timestamp, doc string"
+    newest = F.max_by(F.struct("partition", "offset", "doc"), F.struct("timestamp", "partition"))
+    versions = _reached(spark, out, checkpoint, ddl, jobs.last_version)
+    return versions.groupBy("record_id").agg(newest.alias("__newest")).select("record_id", "__newest.*")
+
+
+def current_records(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every record in the log, from one serving table per topic."""
+    out, source = run_folder(spark, "current-records"), table_path(root, "topic_log")
+    running = [start_current_records(spark, source, t, f"{out}/{t}", f"{out}/_checkpoints/{t}") for t in _INGEST]
+    for query in running:
+        query.awaitTermination()
+    tables = [stored_records(spark, f"{out}/{t}", f"{out}/_checkpoints/{t}").select(F.lit(t).alias("topic"), "*") for t in _INGEST]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def start_make_counts(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True):
     """Start the running count of party messages per vehicle make, written to ``out`` batch by batch."""
-    return jobs.write_changes(jobs.party_make_counts(read_log_stream(spark, source)), out, checkpoint, available_now)
+    return jobs.write_changes(jobs.party_make_counts(read_log_stream(spark, source)), out, checkpoint, MAKE_COUNTS, available_now)
 
 
 def make_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
     """The counts that ``start_make_counts`` has reached."""
-    return jobs.latest(spark, out, ["vehicle_make"], "count", "vehicle_make string, count bigint", checkpoint)
+    return _reached(spark, out, checkpoint, "vehicle_make string, count bigint", MAKE_COUNTS)
 
 
 def streaming_make_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -255,12 +328,12 @@ def start_county_counts(spark: SparkSession, transport: Transport, counties: Dat
     rows = jobs.parse_combined(read_topics_stream(spark, transport, [COMBINED_TOPIC])).select("longitude", "latitude")
     usable = with_both_coordinates(rows).where(~F.isnan("longitude") & ~F.isnan("latitude"))
     counts = locate_points(usable, counties).groupBy("county_name").agg(F.count(F.lit(1)).alias("collisions"))
-    return jobs.write_changes(counts, out, checkpoint, available_now)
+    return jobs.write_changes(counts, out, checkpoint, COUNTY_COUNTS, available_now)
 
 
 def county_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
     """The counts that ``start_county_counts`` has reached."""
-    return jobs.latest(spark, out, ["county_name"], "collisions", "county_name string, collisions bigint", checkpoint)
+    return _reached(spark, out, checkpoint, "county_name string, collisions bigint", COUNTY_COUNTS)
 
 
 def streaming_county_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -120,18 +120,21 @@ def test_streaming_make_counts_restart_equals_batch(spark, scratch):
     # Made-up messages; "{bad" is deliberately truncated JSON.
     _write_log(spark, logdir, [("PARTIES", 0, "1", party("Ardent")), ("PARTIES", 1, "2", party("ARDENT")),
                                ("PARTIES", 2, "3", json.dumps({"id": 3})), ("PARTIES", 3, "4", "{bad")], "p1")
-    changes, ck = f"{scratch}/changes", f"{scratch}/ck"
+    changes, ck, fold = f"{scratch}/changes", f"{scratch}/ck", jobs.last_value("vehicle_make", "count")
 
     def run():
         counts = jobs.party_make_counts(read_log_stream(spark, logdir))
-        jobs.write_changes(counts, changes, ck, available_now=True).awaitTermination()
-
-    run()
-    _write_log(spark, logdir, [("PARTIES", 4, "5", party("Ardent")), ("PARTIES", 5, "6", party(""))], "p2")
-    run()
-    got = {r.vehicle_make: r["count"] for r in jobs.latest(spark, changes, ["vehicle_make"], "count",
-                                                             "vehicle_make string, count bigint", ck).collect()}
-    assert got == {"Ardent": 2, "ARDENT": 1, "": 1}
+        jobs.write_changes(counts, changes, ck, fold, available_now=True, snapshot_every=2).awaitTermination()
+        rows = jobs.folded_changes(spark, changes, serving.checkpoint_query_id(spark, ck), "vehicle_make string, count bigint", fold)
+        return {r.vehicle_make: r["count"] for r in rows.collect()}
+
+    assert run() == {"Ardent": 1, "ARDENT": 1}
+    for n, make in enumerate(["Ardent", "", "Elan"]):
+        _write_log(spark, logdir, [("PARTIES", 4 + n, "5", party(make))], f"p{2 + n}")
+        got = run()
+    run_id = serving.checkpoint_query_id(spark, ck)
+    assert jobs.newest_snapshot(spark, f"{changes}-snapshots/{run_id}") == 3
+    assert got == {"Ardent": 2, "ARDENT": 1, "": 1, "Elan": 1}
 
 
 def test_recent_party_messages_wait_for_their_collision(spark, scratch):
