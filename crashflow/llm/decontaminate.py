@@ -7,6 +7,9 @@ those of an item are one aligned copy. It counts if it holds most of the item
 and its slots are consistent: equal values in the item stand for equal values
 in the copy, and different ones for different ones. A copy with words added or
 left out is put together from several aligned stretches.
+
+A capitalised word at the start of a sentence may be a name or a plain word, so
+it is read both ways, and an item matches wherever in a sentence it stands.
 """
 
 from __future__ import annotations
@@ -64,8 +67,8 @@ class Words:
                     kind = NUMBER
                 elif start in "%$€£" or after_number and word.lower() in UNITS:
                     kind = UNIT
-                elif not first and start.isupper() and word[1:].islower():
-                    kind = NAME
+                elif start.isupper() and word[1:].islower():
+                    kind = OPENING if first else NAME
                 codes.append(known.get(word) or self.code(word))
                 kinds.append(kind)
                 first, after_number = False, kind == NUMBER
