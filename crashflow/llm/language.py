@@ -131,14 +131,20 @@ def document_probabilities(net: Network, texts: list[bytes]) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame, max_documents: int = 4000, max_chars: int = 1000) -> Network:
-    """Train on the columns text and lang: a stretch of at most ``max_chars`` from a hashed place
-    in each of at most ``max_documents`` texts, the first by a hash of the text."""
+    """Train on the columns text and lang: a stretch of at most ``max_chars`` from a hashed place in each sampled text.
+
+    A text that is repeated counts once. Each language gives all its texts
+    or, if it has more, about ``max_documents`` of them, picked by a hash.
+    """
     text = F.col("text").cast("string")
     place = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - max_chars, F.lit(0)) + 1).cast("int") + 1
-    rows = (labelled.where(F.col("lang").isNotNull() & text.isNotNull())
-            .select(F.xxhash64(text).alias("h"), F.substring(text, place, F.lit(max_chars)).alias("part"), "lang")
-            .orderBy("h", "lang").limit(max_documents).collect())
-    return train([r["part"].encode("utf-8", "surrogatepass") for r in rows], [r["lang"] for r in rows])
+    rows = labelled.where(F.col("lang").isNotNull() & text.isNotNull())
+    shares = rows.groupBy("lang").agg((max_documents / F.approx_count_distinct(F.xxhash64(text), 0.02)).alias("share"))
+    chance = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / (1 << 30)
+    sample = sorted(rows.join(F.broadcast(shares), "lang").where(chance < F.col("share"))
+                    .select("lang", F.xxhash64(text).alias("h"), F.substring(text, place, F.lit(max_chars)).alias("part"))
+                    .distinct().collect())
+    return train([r["part"].encode("utf-8", "surrogatepass") for r in sample], [r["lang"] for r in sample])
 
 
 def identify(docs: DataFrame, net: Network, keep: list[str] | None = None) -> DataFrame:
