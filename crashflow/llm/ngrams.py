@@ -1,8 +1,9 @@
 """Language-model scores by stupid backoff over n-gram count tables.
 
 Counts cover all documents. A word is scored after its predecessor: by the
-share that the pair has of all pairs with that predecessor, or, if the pair
-stands only once in the corpus, by ``BACKOFF`` times the word's own share.
+share that the pair has of all pairs with that predecessor. Every count above
+zero is used, and the scored documents are the counted ones, so only a
+document's first word, which has no predecessor, falls back to its own share.
 
 The pairs of all documents are partitioned by hash. Each partition counts its
 pairs, joins the counts to the same pairs in every document and returns sums
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from crashflow.llm.graph import written
 from crashflow.llm.packs import PACKED, pack, unpack
 
-BACKOFF = 0.4
 KNOWN_WORDS = 100_000     # most frequent words whose counts go to every task
 VERY_FREQUENT = 1000      # a word this frequent stands for a thousandth of the corpus or more
 SHARD_WORDS = 1_500_000   # pairs that meet in one task, on average
@@ -134,8 +134,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             owner, before, word, first = _pairs(lengths, keys)
             near = (before < top) & (word < top)
             n = pair_counts[np.searchsorted(pairs, before[near] * top + word[near])]
-            sums = np.bincount(owner[near], np.log(np.where(
-                n > 1, n / nexts[before[near]], BACKOFF * counts[word[near]] / total)), len(docs)).astype(float)
+            sums = np.bincount(owner[near], np.log(n / nexts[before[near]]), len(docs)).astype(float)
             start = np.full(len(docs), -1, np.int64)
             start[lengths > 0] = keys[first]
             known = (start >= 0) & (start < len(counts))
@@ -150,7 +149,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 yield pack((spot ^ spot >> 17) % shards, docs, owner, [before.view(np.uint64), word.view(np.uint64)])
 
     def look_up(group: pa.Table) -> pa.Table:
-        """Sums of known scores for each document, and the words whose own share is still to be added."""
+        """Sums of known scores for each document, and the first words whose own share is still to be added."""
         docs, keys = unpack(group)
         if group["shard"][0].as_py() >= shards:
             lengths, sums, start = keys[0].view(np.int64), keys[1].view(np.float64), keys[2].view(np.int64)
@@ -163,22 +162,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
                             for new in (new_before | (np.diff(word, prepend=-1) != 0), new_before))
         known = before < len(counts)
         n_before[known] = nexts[before[known]]
-        own_share = np.where(word < len(counts), counts[np.minimum(word, len(counts) - 1)] / total, 1)
-        scores = np.log(np.where(n_pair > 1, n_pair / n_before, BACKOFF * own_share))
-        open_ = (n_pair == 1) & (word >= len(counts))
         some, place = np.unique(docs, return_inverse=True)
-        # The row with a document's sum also takes its first open word; further ones get rows of their own.
-        at, first = np.unique(place[open_], return_index=True)
-        open_at = np.flatnonzero(open_)
-        start, more = np.full(len(some), -1), np.delete(open_at, first)
-        start[at] = word[open_at[first]]
-        return pa.table({"doc_id": np.concatenate([some, docs[more]]), "n_words": np.zeros(len(some) + len(more), np.int64),
-                         "score": np.concatenate([np.bincount(place, scores), np.zeros(len(more))]),
-                         "word": np.concatenate([start, word[more]])})
+        return pa.table({"doc_id": some, "n_words": np.zeros(len(some), np.int64),
+                         "score": np.bincount(place, np.log(n_pair / n_before)), "word": np.full(len(some), -1)})
 
     found = own.mapInArrow(spread, PACKED).groupBy("shard").applyInArrow(
         look_up, "doc_id long, n_words long, score double, word long")
-    # Rows without an open word get keys below 0 that match nothing and spread over all tasks.
+    # Rows without such a word get keys below 0 that match nothing and spread over all tasks.
     keyed = found.withColumn("word", F.when(F.col("word") >= 0, F.col("word")).otherwise(-2 - F.abs(F.col("doc_id") % 1_000_003)))
     sums = keyed.join(words.select("word", "n"), "word", "left").groupBy("doc_id").agg(
         F.sum("n_words").alias("n_words"),

@@ -19,8 +19,7 @@ def brute(rows):
     out = {}
     for doc, own in docs.items():
         scores = [math.log(words[t[0]] / total) for t in own if t]
-        scores += [math.log(pairs[p] / nexts[p[0]] if pairs[p] > 1 else ngrams.BACKOFF * words[p[1]] / total)
-                   for t in own for p in zip(t, t[1:])]
+        scores += [math.log(pairs[p] / nexts[p[0]]) for t in own for p in zip(t, t[1:])]
         out[doc] = (len(scores), sum(scores) / len(scores) if scores else None)
     return out
 
