@@ -26,10 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of every group whose SimHash fingerprints differ in at most four bits."""
-    groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    """The first document of every group whose SimHash fingerprints differ in at most four bits.
+
+    Texts that share a doc_id are kept or dropped each by itself.
+    """
+    keyed = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "text"), shingle=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    members = written(keyed.where("doc_id is not null").select("doc_id", "row").distinct().join(groups, "row"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    later = members.select("row").join(first, "row", "left_anti")
+    return keyed.join(later, "row", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

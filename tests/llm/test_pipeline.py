@@ -1,3 +1,7 @@
+import random
+
+from made import documents, sentence
+
 import corpus_pipeline
 
 
@@ -22,3 +26,12 @@ def test_each_stage_keeps_clean_documents_and_the_last_stores_them(spark, data_d
 
 def test_run_over_the_smallest_tables(spark, data_dir):
     assert corpus_pipeline.run(spark, f"{data_dir}/sf0.001").columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_texts_that_share_an_id_are_kept_each_by_itself(spark):
+    rng = random.Random(2)
+    a, b, c = (sentence(rng, 60) for _ in range(3))
+    docs = documents(spark, [(1, a), (5, a), (5, b), (5, c), (7, c), (None, a)]).selectExpr(
+        "doc_id", "text", "lang", "source", "10L n_chars")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {(1, a), (5, b), (5, c), (None, a)} and len(kept) == 4
