@@ -6,10 +6,14 @@ operator finds, with texts and ids summed up as checksums.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashflow.llm import caps, decontaminate, language, lines, mixing, ngrams, passages, secrets, simhash, tokens
+from crashflow.llm import (archives, caps, codes, decontaminate, language, lines, mixing, ngrams, passages, search, secrets,
+                           simhash, tokens)
+from crashflow.llm.graph import written
 from crashflow.session import run_folder
 from crashflow.sources.tables import table_path
 
@@ -98,3 +102,29 @@ def removed_passages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well each document's words follow the word pairs of the whole corpus."""
     return ngrams.score_documents(documents(spark, root))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    items = spark.read.parquet(table_path(root, "benchmark")).withColumnRenamed("item_id", "query_id")
+    return search.search(search.build_index(documents(spark, root)), items).withColumnRenamed("query_id", "item_id")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's 16-byte code, its error, and the errors summed over its label."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    books = codes.learn_codebooks(vectors, parts=16, entries=64, rounds=2)
+    coded = written(codes.encode(vectors, books, keep=("label",)), "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum(F.col("error").cast("decimal(38,0)")).alias("total"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", F.col("total").cast("long").alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives, find it again through the capture index and read its record back."""
+    pages, path = spark.read.parquet(table_path(root, "pages")), run_folder(spark, "archives")
+    index = archives.write_index(archives.write_archives(pages, path), path)
+    found = archives.read_records(archives.look_up(index, path, pages.select("url")), path, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
