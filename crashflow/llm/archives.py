@@ -273,4 +273,6 @@ def read_records(captures: DataFrame, path: str, payloads: bool = True) -> DataF
     names = [field.split()[0] for field in RECORD.split(", ")]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     near = captures.select("file", "offset", "length", F.floor(F.col("offset") / STRETCH).alias("stretch"))
-    return near.repartition("file", "stretch").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
+    # A fixed number of tasks: the rows are small, but each stands for a record to read.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return near.repartition(tasks, "file", "stretch").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)

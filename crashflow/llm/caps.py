@@ -6,13 +6,18 @@ its direction exceeds a threshold. Directions come from a product code: the
 words, and every pair of code words is a direction. Its inner product is a
 sum of two terms, so a vector is list-decoded to all filters that it exceeds
 from two short score lists. Vectors that share a filter are compared exactly.
+
+Larger tables need narrower caps, and narrower caps need more of them to find
+the same pairs. So the threshold is measured, not assumed: pairs at the wanted
+cosine are drawn at random, and it is lowered until enough of them meet.
+Several codes with turns of their own miss different pairs, so together they
+need fewer filters than a single one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,48 +26,42 @@ from pyspark.sql import functions as F
 
 from crashflow.llm.graph import connected_components, join_forest, pair_blocks, written
 
-FILTERS_EACH = 24   # filters that a random vector exceeds, on average
-CAP_VECTORS = 256   # vectors in one filter, on average
-TILE = 1024         # rows of a block of cosines
-
-
-def product_code(dim: int, vectors: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """(turn, code words of the first half, of the second half, threshold) for so many vectors."""
-    share = min(0.02, CAP_VECTORS / max(1, vectors))
-    words = math.ceil(math.sqrt(FILTERS_EACH / share))
-    rng = np.random.default_rng([seed, dim])
-    turn = np.linalg.qr(rng.standard_normal((dim, dim)))[0]
-    halves = [rng.standard_normal((words, n)) for n in (dim - dim // 2, dim // 2)]
-    halves = [h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) for h in halves]
-    return turn, *halves, NormalDist().inv_cdf(1 - share) * math.sqrt(2 / dim)
-
-
-def list_decode(unit: np.ndarray, code: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """(row, filter) for every filter whose threshold a row of ``unit`` exceeds, and for its best one in any case."""
-    turn, first, second, threshold = code
-    turned = unit @ turn
-    a, b = turned[:, :first.shape[1]] @ first.T, turned[:, first.shape[1]:] @ second.T
-    order = np.argsort(-b, axis=1)
-    ranked = np.take_along_axis(b, order, 1)
-    # For each code word of the first half, the code words of the second that lift the sum over the threshold.
-    over, every, best = a + ranked[:, :1] > threshold, np.arange(len(unit)), a.argmax(1)
-    over[every, best] = True
-    row, word = np.nonzero(over)
-    rows, filters, rank = [], [], 0
-    while len(row):
-        rows.append(row)
-        filters.append(word * len(second) + order[row, rank])
-        rank += 1
-        if rank == len(second):
-            break
-        more = a[row, word] + ranked[row, rank] > threshold
-        row, word = row[more], word[more]
-    return (np.concatenate(rows), np.concatenate(filters)) if rows else (every, every)
-
-
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+RECALL = 0.97        # share of pairs at the least cosine that must meet in a filter
+CODES = 8            # product codes that share this task
+TRIALS = 1000        # pairs drawn to measure that share
+CAP_VECTORS = 4096   # vectors in one filter, on average over the sphere
+MOST_WORDS = 1 << 13  # code words of a half, so that the codes fit in a task
+TILE = 1024          # rows of a block of cosines
+
+
+@dataclass
+class ProductCode:
+    """Filter directions as all pairs of code words of two halves of the turned space."""
+
+    turn: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    threshold: float
+
+    def scores(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores with the first half's words, the second half's from the highest down, and which words those are."""
+        turned = unit @ self.turn
+        a, b = turned[:, :self.first.shape[1]] @ self.first.T, turned[:, self.first.shape[1]:] @ self.second.T
+        order = np.argsort(-b, axis=1)
+        return a, np.take_along_axis(b, order, 1), order
+
+    def decode(self, scores: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """(row, filter) for every filter whose threshold a row exceeds."""
+        a, ranked, order = scores
+        row, word = np.nonzero(a + ranked[:, :1] > self.threshold)
+        rows, filters, rank = [row], [word * len(self.second) + order[row, 0]], 1
+        while len(row) and rank < len(self.second):
+            more = a[row, word] + ranked[row, rank] > self.threshold
+            row, word = row[more], word[more]
+            rows.append(row)
+            filters.append(word * len(self.second) + order[row, rank])
+            rank += 1
+        return np.concatenate(rows), np.concatenate(filters)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -70,27 +69,86 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def cap_members(classes: DataFrame, seed: int) -> DataFrame:
-    """One row for each vector and each filter that it exceeds, with the vector and the list of all its filters."""
-    sizes = {r["dim"]: r["n"] for r in classes.groupBy(F.size("embedding").alias("dim"))
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
+def random_pairs(dim: int, cosine: float, n: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` pairs of unit vectors at exactly this cosine."""
+    x, z = _unit(rng.standard_normal((n, dim))), rng.standard_normal((n, dim))
+    if dim == 1:
+        return x, x
+    z = _unit(z - (z * x).sum(1, keepdims=True) * x)
+    return x, cosine * x + np.sqrt(1 - cosine * cosine) * z
+
+
+def random_codes(dim: int, n: int, words: int, threshold: float, seed: int) -> list[ProductCode]:
+    """``n`` product codes with so many words in each half; the same ones for the same arguments."""
+    rng, out = np.random.default_rng([seed, dim, words]), []
+    for _ in range(n):
+        halves = [rng.standard_normal((words, half)) for half in (dim - dim // 2, dim // 2)]
+        out.append(ProductCode(np.linalg.qr(rng.standard_normal((dim, dim)))[0],
+                               *(h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) for h in halves), threshold))
+    return out
+
+
+def calibrate(dim: int, vectors: int, min_cosine: float, seed: int) -> tuple[int, int, float]:
+    """(codes, words of a half, threshold) whose filters are small enough and find pairs at ``min_cosine`` with the wanted recall.
+
+    Up to ``CAP_VECTORS`` vectors share a single filter, which finds every pair.
+    """
+    if vectors <= CAP_VECTORS or dim == 1:
+        return 1, 1, -2.0
+    pairs = np.concatenate(random_pairs(dim, min_cosine, TRIALS, np.random.default_rng([seed, dim])))
+    each, words, threshold, load = 1 - (1 - RECALL) ** (1 / CODES), 1, 1.4, vectors
+    while load > CAP_VECTORS and words < MOST_WORDS:
+        words *= 2
+        code = random_codes(dim, 1, words, threshold + 0.15, seed)[0]
+        scores, met = code.scores(pairs), 0.0
+        while met < each:
+            # Lowering the threshold step by step keeps the lists short.
+            code.threshold -= 0.01
+            row, cap = code.decode(scores)
+            name, left = (row % TRIALS) * words * words + cap, row < TRIALS
+            met = len(np.unique(np.intersect1d(name[left], name[~left]) // (words * words))) / TRIALS
+        threshold, load = code.threshold, vectors * len(row) / (2 * TRIALS) / (words * words)
+    return CODES, words, threshold
+
+
+def list_decode(unit: np.ndarray, codes: list[ProductCode]) -> tuple[np.ndarray, np.ndarray]:
+    """(row, filter) for every filter of any code that a row of ``unit`` exceeds, by row and filter."""
+    found = [code.decode(code.scores(unit)) for code in codes]
+    row = np.concatenate([r for r, _ in found])
+    cap = np.concatenate([f + k * len(codes[k].first) * len(codes[k].second) for k, (_, f) in enumerate(found)])
+    order = np.lexsort((cap, row))
+    return row[order], cap[order]
+
+
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+
+
+def cap_members(classes: DataFrame, min_cosine: float, seed: int) -> DataFrame:
+    """One row for each vector and each filter that it exceeds, with the vector's bytes and the list of all its filters."""
+    plans = {r["dim"]: calibrate(r["dim"], r["n"], min_cosine, seed)
+             for r in classes.groupBy(F.size("embedding").alias("dim")).agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = {}
         for batch in batches:
             lengths = np.diff(batch["embedding"].offsets.to_numpy())
             for dim in np.unique(lengths).tolist():
-                part = pa.table(batch).filter(pa.array(lengths == dim))
-                row, cap = list_decode(_unit(_matrix(part["embedding"])), product_code(dim, sizes[dim], seed))
-                order = np.lexsort((cap, row))
-                row, cap = row[order], cap[order]
-                ends = np.cumsum(np.bincount(row, minlength=part.num_rows))
-                caps = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(cap))
-                out = part.append_column("caps", caps).take(pa.array(row))
-                yield from out.append_column("cap", pa.array(cap)).append_column(
-                    "dim", pa.array(np.full(len(row), dim, np.int32))).combine_chunks().to_batches(4096)
-
-    return classes.mapInArrow(run, "vec_id long, embedding array<float>, copies long, caps array<long>, "
-                                   "cap long, dim int")
+                if dim not in codes:
+                    codes[dim] = random_codes(dim, *plans[dim], seed)
+                part = batch.filter(pa.array(lengths == dim))
+                values = part["embedding"].flatten().to_numpy().reshape(-1, dim)
+                row, cap = list_decode(_unit(values.astype(np.float64)), codes[dim])
+                ends = np.cumsum([0, *np.bincount(row, minlength=len(values))]).astype(np.int32)
+                out = pa.table({"vec_id": part["vec_id"], "vector": pa.array([v.tobytes() for v in values], pa.binary()),
+                                "copies": part["copies"], "caps": pa.ListArray.from_arrays(pa.array(ends), pa.array(cap.astype(np.int32)))})
+                for at in range(0, len(row), 4096):
+                    some = slice(at, at + 4096)
+                    yield from (out.take(pa.array(row[some])).append_column("cap", pa.array(cap[some].astype(np.int32)))
+                                .append_column("dim", pa.array(np.full(len(row[some]), dim, np.int32))).combine_chunks().to_batches())
+
+    return classes.mapInArrow(run, "vec_id long, vector binary, copies long, caps array<int>, cap int, dim int")
 
 
 def _earlier(group: pa.Table, cap: int) -> np.ndarray:
@@ -113,8 +171,10 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, limit: int = 16
     directly, ``component_id`` is the smallest vec_id reachable, and ``kept``
     marks the row that has it. Equal vectors are compared once, and each
     linked pair is counted in the first filter that holds both, so links are
-    counted without being listed. The filters find a pair with high
-    probability, not with certainty; no pair below ``min_cosine`` links.
+    counted without being listed. Tables of up to ``CAP_VECTORS`` distinct
+    vectors lose no link; in larger ones the filters find a pair at exactly
+    ``min_cosine`` with a chance of ``RECALL``, and closer pairs more often. No
+    pair below ``min_cosine`` links.
     Null, empty and zero vectors, and those that hold null or non-finite
     components, link with nothing, nor do vectors of different lengths or
     without a vec_id. Other columns are not read.
@@ -129,7 +189,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, limit: int = 16
     def compare(group: pa.Table) -> pa.Table:
         cap = group["cap"][0].as_py()
         ids, copies, block = (group[c].to_numpy() for c in ("vec_id", "copies", "block"))
-        unit, earlier = _unit(_matrix(group["embedding"])), _earlier(group, cap)
+        vectors = np.frombuffer(b"".join(group["vector"].to_pylist()), np.float32).reshape(len(ids), -1)
+        unit, earlier = _unit(vectors.astype(np.float64)), _earlier(group, cap)
         label, links = np.argsort(np.argsort(ids, kind="stable"), kind="stable"), np.zeros(len(ids), np.int64)
         ranked = np.argsort(ids, kind="stable")
         root, across = np.arange(len(ids)), group["block_a"][0] != group["block_b"][0]
@@ -152,7 +213,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, limit: int = 16
         some = (links > 0) | (top != ids)
         return pa.table({"vec_id": ids[some], "top": top[some], "links": links[some]})
 
-    members = pair_blocks(cap_members(classes, seed), ["dim", "cap"], limit)
+    members = pair_blocks(cap_members(classes, min_cosine, seed), ["dim", "cap"], limit)
     found = written(members.groupBy("dim", "cap", "block_a", "block_b")
                     .applyInArrow(compare, "vec_id long, top long, links long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

@@ -6,8 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashflow.operators.skew import salted_join
 from crashflow.session import run_folder
 
+HOT_LINKS = 10_000  # links of a node that one task may take
+MOST_HOT = 500      # nodes with a larger share of all links than one part in so many are always split
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back.
@@ -50,13 +54,22 @@ def join_forest(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return label
 
 
+def _hot_nodes(both: DataFrame, links: int) -> tuple[tuple, list[int]]:
+    """(count and checksum of the links, nodes with so many of them that a task shouldn't take them alone)."""
+    limit = max(HOT_LINKS, links // MOST_HOT)
+    nodes = both.groupBy("u").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("sum"))
+    n, total, hot = nodes.agg(F.sum("n"), F.sum("sum"), F.collect_list(F.when(F.col("n") > limit, F.col("u")))).first()
+    return (n, total), hot
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the links (a, b); component is the smallest node reachable.
 
     Alternates large-star and small-star steps: each links a node's
     neighbours to the smallest node it knows, until every component is a star.
-    A step groups by node with partial minima, so a node with very many
-    links is never gathered in one task.
+    The smallest neighbour comes from partial minima, and the links of a node
+    that has very many are dealt to several tasks for the join with it. There
+    are at most ``2 * MOST_HOT`` such nodes, however many links there are.
     """
     def ordered(a, b):
         return F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
@@ -65,14 +78,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = written(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
-        seen = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        seen, hot = _hot_nodes(both, edges.count())
         if seen == state:
             break
         state = seen
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = salted_join(both.where("v > u"), least, "u", hot=hot).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = salted_join(large, least, "u", hot=hot).where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = written(small.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
     roots = edges.select(F.col("v").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -3,7 +3,7 @@ import pytest
 from made import documents
 from test_lines_simhash import components
 
-from crashflow.llm import caps, mixing
+from crashflow.llm import caps, graph, mixing
 
 
 def vectors(spark, rows):
@@ -39,6 +39,39 @@ def test_linked_vectors_equal_brute_force(spark, limit):
     assert all(got[k] == (0, k, True) for k in range(5000, 5008))
 
 
+@pytest.mark.parametrize("dim", [64, 384])
+@pytest.mark.parametrize("vectors_in_table", [2_000, 100_000, 10_000_000, 1_000_000_000])
+def test_filters_keep_their_recall_at_every_size(dim, vectors_in_table):
+    plan = caps.calibrate(dim, vectors_in_table, 0.9, seed=7)
+    codes = caps.random_codes(dim, *plan, seed=7)
+    one, other = (set(zip(*(x.tolist() for x in caps.list_decode(part, codes))))
+                  for part in caps.random_pairs(dim, 0.9, 500, np.random.default_rng(99)))
+    assert len({row for row, _ in one & other}) >= 0.95 * 500
+    load = len(one) / 500 / (plan[0] * plan[1] ** 2)
+    assert load * vectors_in_table <= 2 * caps.CAP_VECTORS
+
+
+def test_links_are_found_through_many_filters(spark, monkeypatch):
+    monkeypatch.setattr(caps, "CAP_VECTORS", 40)
+    rng = np.random.default_rng(8)
+    centres = rng.standard_normal((300, 24))
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([centres, centres[:200] + 0.3 * rng.standard_normal((200, 24))]))]
+    got = {r[0]: r[1] for r in caps.near_duplicates(vectors(spark, rows), 0.9).collect()}
+    want = {k: v[0] for k, v in brute(rows, 0.9).items()}
+    assert all(got[k] <= want[k] for k in want) and sum(got.values()) >= 0.95 * sum(want.values()) > 100
+
+
+def test_components_of_hot_nodes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOT_LINKS", 20)
+    rng = np.random.default_rng(2)
+    links = [(500, k) for k in range(501, 900)] + [(k, 2000) for k in range(1000, 1400)] + [(1399, 500), (7, 7)]
+    links += [(5000 + k, 5001 + k) for k in range(60)] + [tuple(x) for x in rng.integers(6000, 6400, (300, 2)).tolist()]
+    got = dict(map(tuple, graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    linked = {frozenset(x) for x in links}
+    nodes = sorted({n for a, b in links if a != b for n in (a, b)})
+    assert got == components(nodes, lambda a, b: frozenset((a, b)) in linked)
+
+
 def test_vectors_without_id_and_empty_tables(spark):
     got = caps.near_duplicates(vectors(spark, [(None, [1.0, 2.0]), (4, [1.0, 2.0]), (9, [2.0, 4.0])])).collect()
     assert sorted(tuple(r)[1:] for r in got if r[0]) == [(1, 4, False), (1, 4, True)]
