@@ -1,9 +1,9 @@
 """Language-model scores by stupid backoff over n-gram count tables.
 
-Counts cover all documents. A word is scored after its predecessor: by the
-share that the pair has of all pairs with that predecessor. Every count above
-zero is used, and the scored documents are the counted ones, so only a
-document's first word, which has no predecessor, falls back to its own share.
+Counts cover all documents, but a document's own pairs don't vouch for it: a
+pair of words counts as often as it stands in other documents. Where no other
+document has it, the score backs off to the word's share of the corpus, at a
+discount. So texts that resemble nothing else score low, and repeated ones high.
 
 The pairs of all documents are partitioned by hash. Each partition counts its
 pairs, joins the counts to the same pairs in every document and returns sums
@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashflow.llm.graph import written
-from crashflow.llm.packs import PACKED, pack, unpack
+from crashflow.llm.packs import PACKED, deal, pack, steps, unpack
 
 KNOWN_WORDS = 100_000     # most frequent words whose counts go to every task
 VERY_FREQUENT = 1000      # a word this frequent stands for a thousandth of the corpus or more
 SHARD_WORDS = 1_500_000   # pairs that meet in one task, on average
+FAN = 64                  # shards to which the words of a batch are dealt in one step, and the fewest there are
 BATCH_WORDS = 1_000_000   # words that are packed together
 WORD_CACHE = 300_000      # hashes of words that a worker remembers
+BACKOFF = 0.4             # factor of a score that falls back to the shorter n-gram
+NO_WORD = (1 << 62) - 1   # stands before a document's first word
 NO_ID = (1 << 63) - 1     # stands for a null doc_id
 
 
@@ -76,13 +79,12 @@ class Words:
             yield joined()
 
 
-def _pairs(counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(document, predecessor and word of each pair; whether a word is its document's first)."""
+def _pairs(counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(document, predecessor) of every word."""
     owner = np.repeat(np.arange(len(counts)), counts)
-    first = np.ones(len(keys), bool)
-    first[1:] = owner[1:] != owner[:-1]
-    at = np.flatnonzero(~first)
-    return owner[at], keys[at - 1], keys[at], first
+    before = np.full(len(keys), NO_WORD)
+    before[1:] = np.where(owner[1:] == owner[:-1], keys[:-1], NO_WORD)
+    return owner, before
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -101,9 +103,9 @@ def frequent_pairs(docs: DataFrame, frequent: np.ndarray, top: int) -> tuple[np.
     """Sorted codes and counts of the pairs among the ``top`` first frequent words; ``top`` squared at most."""
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, counts, keys in Words(frequent).batches(rows):
-            _, before, word, _ = _pairs(counts, keys)
-            some = (before < top) & (word < top)
-            pair, n = np.unique(before[some] * top + word[some], return_counts=True)
+            _, before = _pairs(counts, keys)
+            some = (before < top) & (keys < top)
+            pair, n = np.unique(before[some] * top + keys[some], return_counts=True)
             yield pa.record_batch([pa.array(pair), pa.array(n.astype(np.int64))], ["pair", "n"])
 
     found = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
@@ -114,10 +116,14 @@ def frequent_pairs(docs: DataFrame, frequent: np.ndarray, top: int) -> tuple[np.
 def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, score): the mean natural logarithm of the scores of a document's words.
 
-    Words stand between white space, with A-Z in lower case. The first word
-    of a document counts by its own share. A null or empty text has no words
-    and a null score. Rows that repeat a doc_id, or have none, are scored
-    together. Other columns are not read.
+    Words stand between white space, with A-Z in lower case. After its
+    predecessor, a word scores the number of such pairs in other documents by
+    that of all pairs with this predecessor. If no other document has the
+    pair, it scores ``BACKOFF`` times its share of all words, and a document's
+    first word that share alone. A null or empty text has no words and a null
+    score. Rows that repeat a doc_id, or have none, are scored together; pairs
+    of very frequent words still count for each other between such rows.
+    Other columns are not read.
     """
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     words = written(word_counts(own), "word-counts")
@@ -126,52 +132,64 @@ def score_documents(docs: DataFrame) -> DataFrame:
     frequent, counts, nexts = (np.array([r[c] for r in rows], np.int64) for c in ("word", "n", "n_next"))
     top = int((counts * VERY_FREQUENT >= total).sum())
     pairs, pair_counts = frequent_pairs(own, frequent, top)
-    shards = math.ceil(total / SHARD_WORDS) or 1
+    fan, shards = FAN, max(FAN, math.ceil(total / SHARD_WORDS))
+    width = fan ** (steps(shards, fan) - 1)
+
+    def place(keys: list[np.ndarray]) -> np.ndarray:
+        """The shard of each pair. All pairs that end in the same rare word meet, so that their shard can count it."""
+        before, word = keys
+        spot = np.where(word < len(counts), before * np.uint64(1_000_003) + word, word) * np.uint64(0x9E3779B97F4A7C15)
+        return ((spot ^ spot >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs to look up; and, in shards of their own, what the tables at hand already tell of each document."""
-        for number, (docs, lengths, keys) in enumerate(Words(frequent).batches(batches)):
-            owner, before, word, first = _pairs(lengths, keys)
-            near = (before < top) & (word < top)
-            n = pair_counts[np.searchsorted(pairs, before[near] * top + word[near])]
-            sums = np.bincount(owner[near], np.log(n / nexts[before[near]]), len(docs)).astype(float)
-            start = np.full(len(docs), -1, np.int64)
-            start[lengths > 0] = keys[first]
-            known = (start >= 0) & (start < len(counts))
-            sums[known] += np.log(counts[start[known]] / total)
-            start[known] = -1
-            yield pack(np.full(len(docs), shards + number % shards), docs, np.arange(len(docs)),
-                       [x.view(np.uint64) for x in (lengths, sums, start)])
-            owner, before, word = owner[~near], before[~near], word[~near]
-            if len(owner):
-                # A rare predecessor's pairs all meet in one shard, which so knows how many there are.
-                spot = np.where(before < len(counts), before * 1_000_003 + word, before)
-                yield pack((spot ^ spot >> 17) % shards, docs, owner, [before.view(np.uint64), word.view(np.uint64)])
+        """The pairs to look up; and, in shards below 0, what the tables at hand already tell of each document."""
+        for number, (docs, lengths, word) in enumerate(Words(frequent).batches(batches)):
+            owner, before = _pairs(lengths, word)
+            near, start = (before < top) & (word < top), (before == NO_WORD) & (word < len(counts))
+            found, times = np.unique(owner[near] * top * top + before[near] * top + word[near], return_counts=True)
+            doc, pair = np.divmod(found, max(1, top * top))
+            others = pair_counts[np.searchsorted(pairs, pair)] - times
+            score = np.where(others > 0, np.log(np.maximum(others, 1) / nexts[pair // max(1, top)]),
+                             np.log(BACKOFF * counts[pair % max(1, top)] / total))
+            sums = np.bincount(doc, score * times, len(docs)) + np.bincount(owner[start], np.log(counts[word[start]] / total), len(docs))
+            yield pack(np.full(len(docs), -1 - number % fan), docs, np.arange(len(docs)), [lengths.view(np.uint64), sums.view(np.uint64)])
+            rest = ~(near | start)
+            if rest.any():
+                keys = [before[rest].view(np.uint64), word[rest].view(np.uint64)]
+                yield pack(place(keys) // width, docs, owner[rest], keys)
 
     def look_up(group: pa.Table) -> pa.Table:
-        """Sums of known scores for each document, and the first words whose own share is still to be added."""
+        """Sums of scores for each document; and rare predecessors of found pairs, whose counts are still to be taken off."""
         docs, keys = unpack(group)
-        if group["shard"][0].as_py() >= shards:
-            lengths, sums, start = keys[0].view(np.int64), keys[1].view(np.float64), keys[2].view(np.int64)
-            return pa.table({"doc_id": docs, "n_words": lengths, "score": sums, "word": start})
+        if group["shard"][0].as_py() < 0:
+            return pa.table({"doc_id": docs, "n_words": keys[0].view(np.int64), "score": keys[1].view(np.float64),
+                             "word": pa.nulls(len(docs), pa.int64())})
         before, word = (k.view(np.int64) for k in keys)
-        order = np.lexsort((word, before))
+        order = np.lexsort((docs, before, word))
         docs, before, word = docs[order], before[order], word[order]
-        new_before = np.diff(before, prepend=-1) != 0
-        n_pair, n_before = (np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
-                            for new in (new_before | (np.diff(word, prepend=-1) != 0), new_before))
-        known = before < len(counts)
-        n_before[known] = nexts[before[known]]
-        some, place = np.unique(docs, return_inverse=True)
-        return pa.table({"doc_id": some, "n_words": np.zeros(len(some), np.int64),
-                         "score": np.bincount(place, np.log(n_pair / n_before)), "word": np.full(len(some), -1)})
-
-    found = own.mapInArrow(spread, PACKED).groupBy("shard").applyInArrow(
-        look_up, "doc_id long, n_words long, score double, word long")
-    # Rows without such a word get keys below 0 that match nothing and spread over all tasks.
-    keyed = found.withColumn("word", F.when(F.col("word") >= 0, F.col("word")).otherwise(-2 - F.abs(F.col("doc_id") % 1_000_003)))
-    sums = keyed.join(words.select("word", "n"), "word", "left").groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"),
-        F.sum(F.col("score") + F.when(F.col("n").isNotNull(), F.log(F.col("n") / total)).otherwise(0.0)).alias("sum"))
+        new_word = np.diff(word, prepend=-1) != 0
+        new_pair = new_word | (np.diff(before, prepend=-1) != 0)
+        new_own = new_pair | (np.diff(docs, prepend=docs[0]) != 0)
+        n_word, n_pair, n_own = (np.diff(np.append(np.flatnonzero(new), len(new)))[np.cumsum(new) - 1]
+                                 for new in (new_word, new_pair, new_own))
+        known = word < len(counts)
+        n_word[known] = counts[word[known]]
+        first = before == NO_WORD
+        hit = (n_pair > n_own) & ~first
+        score = np.log(np.where(hit, n_pair - n_own, np.where(first, 1, BACKOFF) * n_word / total))
+        near = hit & (before < len(counts))
+        score[near] -= np.log(nexts[before[near]])
+        some, at = np.unique(docs, return_inverse=True)
+        open_ = hit & ~near
+        return pa.table({"doc_id": np.concatenate([some, docs[open_]]), "n_words": np.zeros(len(some) + open_.sum(), np.int64),
+                         "score": np.concatenate([np.bincount(at, score), np.zeros(open_.sum())]),
+                         "word": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(before[open_])])})
+
+    dealt = deal(own.mapInArrow(spread, PACKED), shards, math.ceil(total / BATCH_WORDS), fan, place)
+    found = written(dealt.groupBy("shard").applyInArrow(look_up, "doc_id long, n_words long, score double, word long"), "pair-scores")
+    rare = found.where("word is not null").select("doc_id", "word").join(words.select("word", "n_next"), "word").select(
+        "doc_id", F.lit(0).cast("long").alias("n_words"), (-F.log("n_next")).alias("score"))
+    sums = found.where("word is null").drop("word").unionByName(rare).groupBy("doc_id").agg(
+        F.sum("n_words").alias("n_words"), F.sum("score").alias("sum"))
     return sums.select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_words",
                        F.when(F.col("n_words") > 0, F.col("sum") / F.col("n_words")).alias("score"))

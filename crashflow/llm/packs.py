@@ -8,8 +8,13 @@ rank side by side, so that Spark's shuffle compression removes what they share.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACKED = "shard int, docs array<long>, owner binary, keys array<binary>"
 
@@ -30,7 +35,7 @@ def pack(shard: np.ndarray, docs: np.ndarray, owner: np.ndarray, keys: list[np.n
     """
     order = np.lexsort((keys[0], shard))
     shard, owner, keys = shard[order], owner[order].astype(np.uint32), [k[order] for k in keys]
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    starts = np.flatnonzero(np.diff(shard, prepend=shard[:1] - 1))
     rows = []
     for a, b in zip(starts, [*starts[1:], len(shard)]):
         own, place = np.unique(owner[a:b], return_inverse=True)
@@ -47,3 +52,33 @@ def unpack(group: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
         docs.append(group["docs"][k].values.to_numpy()[_join_bytes(group["owner"][k].as_py(), np.uint32)])
         keys.append([_join_bytes(x, np.uint64) for x in group["keys"][k].as_py()])
     return np.concatenate(docs), [np.concatenate(k) for k in zip(*keys)]
+
+
+def steps(shards: int, fan: int) -> int:
+    """How many times entries are dealt until each has reached its shard."""
+    return max(1, math.ceil(round(math.log(shards, fan), 9)))
+
+
+def deal(rows: DataFrame, shards: int, batches: int, fan: int, place: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+    """Packed rows with their final ``shard``, the number that ``place`` gives from an entry's keys.
+
+    A batch that sent a row to every shard would send ever smaller rows as
+    both grow in number. So batches are packed by the first digit of the
+    shard's number to the base ``fan`` (``place // fan ** (steps - 1)``). The
+    rows that meet there are merged, ``fan`` batches at a time, and dealt on by
+    the next digit. Rows of shards below 0 stay as they are.
+    """
+    def onward(width: int) -> Callable[[pa.Table], pa.Table]:
+        def run(group: pa.Table) -> pa.Table:
+            if group["shard"][0].as_py() < 0:
+                return group.select(["shard", "docs", "owner", "keys"])
+            entry, keys = unpack(group)
+            docs, owner = np.unique(entry, return_inverse=True)
+            return pa.Table.from_batches([pack(place(keys) // width, docs, owner, keys)])
+        return run
+
+    part = F.pmod(F.xxhash64("docs"), F.lit(math.ceil(batches / fan)))
+    for step in range(2, steps(shards, fan) + 1):
+        dealt = onward(fan ** (steps(shards, fan) - step))
+        rows = rows.withColumn("part", part).groupBy("shard", "part").applyInArrow(dealt, PACKED)
+    return rows
