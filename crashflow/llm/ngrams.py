@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashflow.llm.graph import written
-from crashflow.llm.packs import PACKED, deal, pack, steps, unpack
+from crashflow.llm.packs import PACKED, deal, digits, pack, unpack
 
 KNOWN_WORDS = 100_000     # most frequent words whose counts go to every task
 VERY_FREQUENT = 1000      # a word this frequent stands for a thousandth of the corpus or more
 SHARD_WORDS = 1_500_000   # pairs that meet in one task, on average
-FAN = 64                  # shards to which the words of a batch are dealt in one step, and the fewest there are
+LEAST_SHARDS = 64         # shards of a small corpus
+FAN = 256                 # shards to which the words of a batch are dealt in one step, at most
 BATCH_WORDS = 1_000_000   # words that are packed together
 WORD_CACHE = 300_000      # hashes of words that a worker remembers
 BACKOFF = 0.4             # factor of a score that falls back to the shorter n-gram
@@ -132,8 +133,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     frequent, counts, nexts = (np.array([r[c] for r in rows], np.int64) for c in ("word", "n", "n_next"))
     top = int((counts * VERY_FREQUENT >= total).sum())
     pairs, pair_counts = frequent_pairs(own, frequent, top)
-    fan, shards = FAN, max(FAN, math.ceil(total / SHARD_WORDS))
-    width = fan ** (steps(shards, fan) - 1)
+    shards = max(LEAST_SHARDS, math.ceil(total / SHARD_WORDS))
+    base, n_digits = digits(shards, FAN)
+    width = base ** (n_digits - 1)
 
     def place(keys: list[np.ndarray]) -> np.ndarray:
         """The shard of each pair. All pairs that end in the same rare word meet, so that their shard can count it."""
@@ -152,7 +154,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             score = np.where(others > 0, np.log(np.maximum(others, 1) / nexts[pair // max(1, top)]),
                              np.log(BACKOFF * counts[pair % max(1, top)] / total))
             sums = np.bincount(doc, score * times, len(docs)) + np.bincount(owner[start], np.log(counts[word[start]] / total), len(docs))
-            yield pack(np.full(len(docs), -1 - number % fan), docs, np.arange(len(docs)), [lengths.view(np.uint64), sums.view(np.uint64)])
+            yield pack(np.full(len(docs), -1 - number % LEAST_SHARDS), docs, np.arange(len(docs)), [lengths.view(np.uint64), sums.view(np.uint64)])
             rest = ~(near | start)
             if rest.any():
                 keys = [before[rest].view(np.uint64), word[rest].view(np.uint64)]
@@ -185,7 +187,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
                          "score": np.concatenate([np.bincount(at, score), np.zeros(open_.sum())]),
                          "word": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(before[open_])])})
 
-    dealt = deal(own.mapInArrow(spread, PACKED), shards, math.ceil(total / BATCH_WORDS), fan, place)
+    dealt = deal(own.mapInArrow(spread, PACKED), base, n_digits, math.ceil(total / BATCH_WORDS), place)
     found = written(dealt.groupBy("shard").applyInArrow(look_up, "doc_id long, n_words long, score double, word long"), "pair-scores")
     rare = found.where("word is not null").select("doc_id", "word").join(words.select("word", "n_next"), "word").select(
         "doc_id", F.lit(0).cast("long").alias("n_words"), (-F.log("n_next")).alias("score"))

@@ -54,19 +54,20 @@ def unpack(group: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.concatenate(docs), [np.concatenate(k) for k in zip(*keys)]
 
 
-def steps(shards: int, fan: int) -> int:
-    """How many times entries are dealt until each has reached its shard."""
-    return max(1, math.ceil(round(math.log(shards, fan), 9)))
+def digits(shards: int, most: int) -> tuple[int, int]:
+    """(base, number of digits) of shard numbers, so that no base exceeds ``most``."""
+    n = max(1, math.ceil(round(math.log(shards, most), 9)))
+    return math.ceil(round(shards ** (1 / n), 9)), n
 
 
-def deal(rows: DataFrame, shards: int, batches: int, fan: int, place: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+def deal(rows: DataFrame, base: int, n: int, batches: int, place: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
     """Packed rows with their final ``shard``, the number that ``place`` gives from an entry's keys.
 
     A batch that sent a row to every shard would send ever smaller rows as
-    both grow in number. So batches are packed by the first digit of the
-    shard's number to the base ``fan`` (``place // fan ** (steps - 1)``). The
-    rows that meet there are merged, ``fan`` batches at a time, and dealt on by
-    the next digit. Rows of shards below 0 stay as they are.
+    both grow in number. So batches are packed by the first of the ``n`` digits
+    of the shard's number (``place // base ** (n - 1)``). The rows that meet
+    there are merged, ``base`` batches at a time, and dealt on by the next
+    digit. Rows of shards below 0 stay as they are.
     """
     def onward(width: int) -> Callable[[pa.Table], pa.Table]:
         def run(group: pa.Table) -> pa.Table:
@@ -77,8 +78,7 @@ def deal(rows: DataFrame, shards: int, batches: int, fan: int, place: Callable[[
             return pa.Table.from_batches([pack(place(keys) // width, docs, owner, keys)])
         return run
 
-    part = F.pmod(F.xxhash64("docs"), F.lit(math.ceil(batches / fan)))
-    for step in range(2, steps(shards, fan) + 1):
-        dealt = onward(fan ** (steps(shards, fan) - step))
-        rows = rows.withColumn("part", part).groupBy("shard", "part").applyInArrow(dealt, PACKED)
+    part = F.pmod(F.xxhash64("docs"), F.lit(math.ceil(batches / base)))
+    for digit in range(2, n + 1):
+        rows = rows.withColumn("part", part).groupBy("shard", "part").applyInArrow(onward(base ** (n - digit)), PACKED)
     return rows

@@ -34,6 +34,7 @@ def test_scores_equal_brute_force(spark, monkeypatch, known, very, shard, fan):
     monkeypatch.setattr(ngrams, "SHARD_WORDS", shard)
     monkeypatch.setattr(ngrams, "BATCH_WORDS", 700)
     monkeypatch.setattr(ngrams, "FAN", fan)
+    monkeypatch.setattr(ngrams, "LEAST_SHARDS", 5)
     rows = [(3 * k + 1, t) for k, t in enumerate(texts())] + [(None, "the river"), (4, "unheard word4"), (-5, "of old")]
     rows += [(1000 + k, "the river of light and the river of " + "the " * k) for k in range(30)]
     got = {r[0]: (r[1], r[2]) for r in ngrams.score_documents(documents(spark, rows)).collect()}
