@@ -15,13 +15,14 @@ it is read both ways, and an item matches wherever in a sentence it stands.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashflow.llm.graph import written
@@ -33,6 +34,7 @@ UNITS = frozenset("""mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec mi
     weeks months years metres meters kilometres kilometers miles feet inches grams kilograms litres liters % $ € £""".split())
 MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) | 1 for k in range(1, 65)], np.uint64)
 BROADCAST_WINDOWS = 1_000_000  # benchmark windows that are sent to every task; beyond, both sides are shuffled
+COMMON = 8   # items that may share a window before it is looked up only for the candidates
 TEXTS = 500  # texts parsed together
 PLAIN, NUMBER, UNIT, NAME, OPENING = range(5)  # kinds of words; an opening word is capitalised and starts a sentence
 SLOTS = np.array([0, *[xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name", "name")]], np.uint64)
@@ -168,7 +170,11 @@ def one_to_one(pairs: set[tuple[int, int]]) -> bool:
 
 
 def copied_share(size: int, readings: list[list[int]], item: list[int], hits: list[dict], min_share: float) -> float:
-    """The largest part of an item's windows that a consistent copy holds; 0 if no copy holds ``min_share``."""
+    """The largest part of an item's windows that a consistent copy holds; 0 if no copy holds ``min_share``.
+
+    All words added to a copy, or all those left out, are no more than the
+    item has words: stretches further apart belong to different copies.
+    """
     n, places, there = len(readings[0]), defaultdict(set), {}
     for reading in readings:
         for i, w in enumerate(reading):
@@ -206,11 +212,15 @@ def copied_share(size: int, readings: list[list[int]], item: list[int], hits: li
     if best:
         return best / n
     # Words were added or left out: join the longest stretches, near ones first, that go with each other.
+    ordered = sorted(stretches)
     for anchor, windows in stretches.items():
+        near = ordered[bisect_left(ordered, anchor - len(item)):bisect_right(ordered, anchor + len(item))]
+        if sum(len(stretches[s]) for s in near) < min_share * n:
+            continue
         held, pairs = set(windows), slots(anchor, windows)[0]
         if not one_to_one(pairs):
             continue
-        for shift in sorted(stretches, key=lambda s: (-len(stretches[s]), abs(s - anchor))):
+        for shift in sorted(near, key=lambda s: (-len(stretches[s]), abs(s - anchor))):
             more = stretches[shift] - held
             if more and one_to_one(joined := pairs | slots(shift, more)[0]):
                 held, pairs = held | more, joined
@@ -219,6 +229,21 @@ def copied_share(size: int, readings: list[list[int]], item: list[int], hits: li
     return 0.0
 
 
+def item_windows(items: DataFrame, min_share: float) -> DataFrame:
+    """(item, w, items, rare): the codes of each item's windows, how many windows of all items have them, and whether
+    they are among the item's rarest.
+
+    A copy lacks at most ``1 - min_share`` of the windows, so it holds one of any larger part: the rarest ones.
+    """
+    places = items.select("item", (F.floor(F.size("plain") * (1 - min_share) + 1e-9) + 1).alias("needed"),
+                          F.posexplode(F.arrays_zip("plain", "named")).alias("place", "codes"))
+    codes = places.select("item", "needed", "place", F.explode(F.array_distinct(F.array("codes.plain", "codes.named"))).alias("w"))
+    codes = codes.join(codes.groupBy("w").agg(F.count(F.lit(1)).alias("items")), "w")
+    codes = codes.withColumn("most", F.max("items").over(Window.partitionBy("item", "place")))
+    rank = F.dense_rank().over(Window.partitionBy("item").orderBy("most", "place"))
+    return codes.withColumn("rare", rank <= F.col("needed")).groupBy("item", "w").agg(F.max("items").alias("items"), F.max("rare").alias("rare"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_share: float = 0.8) -> DataFrame:
     """(doc_id, item_id, share): documents that hold a benchmark item, or one that differs in its slots only.
 
@@ -229,14 +254,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 5, min_sha
     whole. Other columns are not read.
     """
     items = written(benchmark_items(benchmark, window).withColumn("item", F.xxhash64("item_id", "words")), "benchmark-items")
-    codes = items.select("item", F.explode(F.array_distinct(F.concat("plain", "named"))).alias("w"))
+    codes = written(item_windows(items, min_share), "benchmark-windows")
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())
     among = None
     if codes.count() <= BROADCAST_WINDOWS:
         among = np.unique(codes.select("w").toPandas()["w"].to_numpy(np.int64))
         codes, items = F.broadcast(codes), F.broadcast(items)
-    hits = document_windows(docs, window, sizes, among).join(codes, "w").groupBy("doc_id", "version", "item").agg(
-        F.collect_set(F.struct("at", "w", "held")).alias("hits"))
+    hits = written(document_windows(docs, window, sizes, among), "document-windows")
+    # Only documents with one of an item's rarest windows can hold it; windows that many items share meet no others.
+    copy = ["doc_id", "version", "item"]
+    found = hits.join(codes.where("rare"), "w").select(copy).distinct()
+    seldom = hits.join(codes.where(F.col("items") <= COMMON).select("item", "w"), "w").join(found, copy, "left_semi")
+    often = codes.where(F.col("items") > COMMON).select("item", "w")
+    common = (hits.join(often.select("w").distinct(), "w", "left_semi").join(found, ["doc_id", "version"])
+              .join(often, ["item", "w"], "left_semi"))
+    hits = seldom.unionByName(common).groupBy(copy).agg(F.collect_set(F.struct("at", "w", "held")).alias("hits"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

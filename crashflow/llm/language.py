@@ -9,7 +9,6 @@ backpropagation through time on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 PIECE = 128   # bytes that a state is carried over
 LANES = 2048  # pieces read side by side
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -162,7 +160,7 @@ def identify(docs: DataFrame, net: Network, keep: list[str] | None = None) -> Da
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = [t if t and LETTER.search(t) else "" for t in part["text"].to_pylist()]
+                texts = [t if t and any(map(str.isalpha, t)) else "" for t in part["text"].to_pylist()]
                 chances = document_probabilities(net, [t.encode("utf-8", "surrogatepass") for t in texts])
                 chances = np.hstack([chances, np.zeros((len(texts), 1))])
                 best = np.where([bool(t) for t in texts], chances.argmax(1), len(net.languages))

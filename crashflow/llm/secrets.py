@@ -9,6 +9,7 @@ searches every document. All steps are DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as kind_of
 from re import _parser
@@ -16,6 +17,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RUN = 256  # matches whose spans are listed together
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -84,10 +87,17 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .where("found = size").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(rule: Rule, rank: int) -> Column:
     """Leftmost matches that do not overlap, as structs in code points with the end exclusive.
 
-    The texts between the matches and the matches themselves add up to the positions.
+    The texts between the matches and the matches themselves add up to the
+    positions. Matches are summed up in runs first: a list that grew by one
+    span at a time would be copied for each match of a long text.
     """
     text, pattern = F.col("text"), F.lit(rule.pattern)
     every = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
@@ -95,17 +105,30 @@ def _spans(rule: Rule, rank: int) -> Column:
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
 
+    def length(x: Column) -> Column:
+        return F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0))
+
     def step(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
+        start, end = done["at"] + F.length(x["gap"]), done["at"] + length(x)
         span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                                 F.lit(rule.kind).alias("kind")))
         good = x["hit"].isNotNull() & (F.length(x["part"]) >= rule.min_chars)
         return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], span)).otherwise(done["spans"])
                         .alias("spans"))
 
-    found = F.aggregate(every, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    def run_starts(runs: Column) -> Column:
+        lengths = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, x: n + length(x)))
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+
+    def spans(runs: Column) -> Column:
+        return F.flatten(F.zip_with(F.slice(run_starts(runs), 1, F.size(runs)), runs, lambda at, run: F.aggregate(
+            run, F.struct(at.alias("at"), none.alias("spans")), step, lambda x: x["spans"])))
+
+    def in_runs(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / RUN)),
+                           lambda k: F.slice(matches, (k * RUN + 1).cast("int"), F.lit(RUN)))
+
+    return F.when(text.rlike(rule.pattern), _let(_let(every, in_runs), spans)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
