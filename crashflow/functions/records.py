@@ -56,17 +56,32 @@ def _fields(schema: StructType, *kinds: str) -> str:
     return f'("(?:{"|".join(names)})"\\s*:\\s*)' if names else "((?!))"
 
 
+def _misread(text: Column, schema: StructType) -> Column:
+    """Whether the parser would read a value of this JSON object otherwise than ``parse_json`` promises.
+
+    That takes a repeated field, a text such as "NaN" that it takes for a
+    number, or a number with a fraction or exponent in a string field, which
+    it would write anew. Few messages have one, and looking is much cheaper
+    than replacing.
+    """
+    keys = F.json_object_keys(text)
+    doubles = "|".join(re.escape(f.name) for f in schema.fields if f.dataType.typeName() == "double") or "(?!)"
+    fraction = rf'"\s*:\s*(?=-?[0-9]+[.eE])(?<!"(?:{doubles})"\s{{0,8}}:\s{{0,8}})'
+    return (text.rlike(fraction) | text.rlike(r':\s*"[+-]?(?:NaN|INF|Infinity)"')
+            | (F.size(F.array_distinct(keys)) < F.size(keys)))
+
+
 def _typed_values(text: Column, schema: StructType) -> Column:
     """JSON text in which values that don't fit their field are null, and numbers in string fields are strings.
 
-    The parser would read some of them leniently, or keep an earlier value of
-    a repeated field. Quotes inside string values are escaped, so a field's
-    name never matches there.
+    Quotes inside string values are escaped, so a field's name never matches
+    there. Only texts that the parser would misread are changed.
     """
     no_number = r'"(?:[^"\\]|\\.)*+"|true|false'
-    text = F.regexp_replace(text, f"{_fields(schema, 'double')}(?:{no_number})", "$1null")
-    text = F.regexp_replace(text, f"{_fields(schema, 'integer', 'long')}(?:{no_number}|-?[0-9]+[.eE][-+.eE0-9]*)", "$1null")
-    return F.regexp_replace(text, f"{_fields(schema, 'string')}(-?[0-9][-+.eE0-9]*)", '$1"$2"')
+    fixed = F.regexp_replace(text, f"{_fields(schema, 'double')}(?:{no_number})", "$1null")
+    fixed = F.regexp_replace(fixed, f"{_fields(schema, 'integer', 'long')}(?:{no_number}|-?[0-9]+[.eE][-+.eE0-9]*)", "$1null")
+    fixed = F.regexp_replace(fixed, f"{_fields(schema, 'string')}(-?[0-9][-+.eE0-9]*)", '$1"$2"')
+    return F.when(_misread(text, schema), fixed).otherwise(text)
 
 
 def parse_json(c, schema: StructType) -> Column:

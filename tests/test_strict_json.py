@@ -31,6 +31,12 @@ OBJECTS = {
     '{"case_id":"say \\"latitude\\": \\"x\\" 5","latitude":3.5,"distance":4}': ('say "latitude": "x" 5', 3.5, 4),
     ' {"case_id":"A","other":{"distance":1}}\n': ("A", None, None),
     "{}": (None, None, None),
+    '{"latitude":"-INF","distance":3}': (None, None, 3),
+    '{"latitude":true,"case_id":"A"}': ("A", None, None),
+    '{"distance":"","case_id":7}': ("7", None, None),
+    '{"case_id"          :          2.50}': ("2.50", None, None),
+    '{"distance":7,"case_id":"B","distance":true}': ("B", None, None),
+    '{"case_id":12345678901234567890123}': ("12345678901234567890123", None, None),
 }
 
 
