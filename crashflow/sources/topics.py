@@ -58,6 +58,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def complete_runs(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers by which the completely written subfolders of ``folder`` are named, ascending."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(f.getPath().getParent().getName()) for f in found or [])
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A captured log (one Parquet file or folder) as a batch frame."""
     return spark.read.schema(LOG_SCHEMA).parquet(path)

@@ -1,6 +1,7 @@
 """Repeated ingests, the newest version of each record, restored topics and unified spellings."""
 
 import json
+import os
 import random
 import unicodedata
 from collections import Counter, defaultdict
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from crashflow.operators.spellings import unify_spellings
 from crashflow.plans import streams
 from crashflow.schemas import LOG_SCHEMA
-from crashflow.sinks.topics import publish_new
-from crashflow.sources.topics import Transport, read_topics
+from crashflow.sinks import serving
+from crashflow.sinks.topics import publish_new, publish_table, published_digests
+from crashflow.sources.topics import Transport, complete_runs, read_topics
+from crashflow.streaming import jobs
 
 
 def rows_of(df, *columns):
@@ -41,6 +44,39 @@ def test_only_missing_copies_are_published(spark, scratch):
     assert publish(("1", '{ "y": null, "x": 1 }'), c) == {a: 2, b: 1, c: 2}
 
 
+def test_repeated_publishing_reads_only_what_is_new(spark, scratch):
+    transport = Transport("parquet", f"{scratch}/topics")
+
+    def records(*names):
+        return spark.createDataFrame([(n, json.dumps({"id": n})) for n in names], "key string, value string")
+
+    publish_new(records("a", "b"), transport, "T")
+    publish_new(records("a", "b", "c"), transport, "T")
+    publish_new(records("a", "b", "c"), transport, "T")
+    assert len(complete_runs(spark, f"{scratch}/topics/_digests/T")) == 2
+    # The index answers for the messages it covers, and the topic for those after it.
+    held = published_digests(spark, transport, "T", f"{scratch}/topics/_digests/T")
+    assert held.agg(F.sum("n"), F.count("n")).first() == (3, 3)
+    publish_table(records("d", "d"), transport, "T")
+    publish_new(records("d", "d", "d", "a"), transport, "T")
+    keys = Counter(r[0] for r in read_topics(spark, transport, ["T"]).select(F.col("key").cast("string")).collect())
+    assert keys == {"a": 1, "b": 1, "c": 1, "d": 3}
+
+
+def test_changes_and_old_snapshots_are_removed_once_covered(spark, scratch):
+    """Made-up counts, one batch for each file; the table stays as small as its rows."""
+    for k in range(12):
+        spark.createDataFrame([(k % 3, k)], "name int, n int").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("name int, n int").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    path, ck, fold = f"{scratch}/changes", f"{scratch}/ck", jobs.last_value("name", "n")
+    jobs.write_changes(stream, path, ck, fold, available_now=True, snapshot_every=2).awaitTermination()
+    run = serving.checkpoint_query_id(spark, ck)
+    assert complete_runs(spark, f"{path}-snapshots/{run}") == [9, 11]
+    assert sorted(os.listdir(f"{path}/run={run}")) == ["batch_id=10", "batch_id=11"]
+    rows = jobs.folded_changes(spark, path, run, "name int, n int", fold)
+    assert {tuple(r)[:2] for r in rows.collect()} == {(0, 9), (1, 10), (2, 11)}
+
+
 def test_current_records_keep_the_newest_version_across_restarts(spark, scratch):
     """Made-up messages in random order, against the rule applied in plain Python."""
     rng, log = random.Random(3), f"{scratch}/log"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashflow.functions.records import is_json_object
 from crashflow.sinks import serving
 from crashflow.sinks.topics import publish_stream
-from crashflow.sources.topics import Transport, read_log, read_log_stream, read_topics, records_text
+from crashflow.sources.topics import Transport, complete_runs, read_log, read_log_stream, read_topics, records_text
 from crashflow.streaming import jobs
 
 LOG = "topic string, partition int, offset bigint, key binary, value binary"
@@ -133,7 +133,7 @@ def test_streaming_make_counts_restart_equals_batch(spark, scratch):
         _write_log(spark, logdir, [("PARTIES", 4 + n, "5", party(make))], f"p{2 + n}")
         got = run()
     run_id = serving.checkpoint_query_id(spark, ck)
-    assert jobs.newest_snapshot(spark, f"{changes}-snapshots/{run_id}") == 3
+    assert complete_runs(spark, f"{changes}-snapshots/{run_id}")[-1] == 3
     assert got == {"Ardent": 2, "ARDENT": 1, "": 1, "Elan": 1}
 
 
