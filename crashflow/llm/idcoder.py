@@ -1,15 +1,17 @@
 """Adaptive context-mixing range coder for token ids.
 
-Ids are coded in blocks that share nothing: models start afresh in each, and
+Ids are coded in blocks that share nothing but a table of how frequent each id
+is among all of them: what the models learn starts afresh in each block, and
 each carries its length and a checksum. Because blocks are independent, many
 are coded side by side, one numpy lane per block.
 
 Inside a block, the two last ids (order 2) and the last id (order 1) each
 predict the next one: the id that followed them last time, trusted by how
-often such a guess has come true. One symbol, whose odds are learnt for every
-mix of both trusts, says which guess holds. Where neither does, the id is
-coded by the frequencies of its two halves so far (order 0). Guesses change
-with every id, odds and frequencies at the steps in ``REFRESH``.
+often such a guess has come true. Frequencies (order 0) predict without
+regard to what came before. The three are mixed: one symbol says which guess
+holds, with odds learnt for every mix of both trusts and the frequency of the
+guessed id. Where neither holds, the id is coded by its frequency. Guesses
+change with every id, odds at the steps in ``REFRESH``.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ import numpy as np
 
 BLOCK = 2048                 # ids of a full block
 HEADER = struct.Struct("<4sII")  # magic, number of ids, checksum of the ids as unsigned 32-bit integers
-MAGIC = b"IDS2"
+MAGIC = b"IDS3"
 SLOTS = 1024                 # remembered contexts of each order
 REFRESH = [0, 16, 48, 112, 240, 496, 752, 1008, 1264, 1520, 1776, BLOCK]
-ODDS_BITS, HALF_BITS = 10, 12    # odds of guesses and frequencies of halves are parts of these powers of two
+ODDS_BITS, ID_BITS = 10, 18      # odds of guesses and frequencies of ids are parts of these powers of two
+MIXES = 128                      # kinds of predictions that have odds of their own
 LEAST = 1 << 32              # intervals are kept between this and 2^48, and move by words of 16 bits
 
 
@@ -98,34 +101,28 @@ class Reader:
 
 
 class Frequencies:
-    """Order-0 frequencies of one half of the ids, of every lane."""
-
-    def __init__(self, lanes: int) -> None:
-        self.seen = np.ones((lanes, 256), np.int32)
-
-    def refresh(self, lanes: int) -> None:
-        seen = self.seen[:lanes]
-        upto = np.cumsum(seen, axis=1, dtype=np.int32)
-        upto = upto * ((1 << HALF_BITS) - 256) // upto[:, -1:] + np.arange(1, 257, dtype=np.int32)
-        start = np.zeros_like(upto)
-        start[:, 1:] = upto[:, :-1]
-        self.table = (start << 13 | upto - start).reshape(-1)  # start and width in one number, in order of start
-        self.tops = np.ascontiguousarray(self.table.reshape(lanes, 16, 16)[:, :, 0].T)
-        self.base = np.arange(lanes) * 256
-
-    def learn(self, halves: np.ndarray) -> None:
-        """Count the halves [step, lane] coded since the last refresh; each weighs four times a first guess."""
-        lanes = halves.shape[1]
-        self.seen[:lanes] += 4 * np.bincount((halves + self.base).reshape(-1), minlength=lanes * 256) \
-            .reshape(lanes, 256).astype(np.int32)
-
-    def find(self, target: np.ndarray) -> np.ndarray:
-        """The half whose interval holds the target: first its sixteen, then by halving."""
-        key = (target << 13 | 8191).astype(np.int32)
-        at = self.base + ((self.tops <= key).view(np.uint8).sum(0, dtype=np.uint8) - np.int64(1)) * 16
-        for step in (8, 4, 2, 1):
-            at += (self.table.take(at + step) <= key) * np.int64(step)
-        return at - self.base
+    """Order-0 frequencies of the ids of all blocks, as parts of 2^``ID_BITS``."""
+
+    def __init__(self, stored: bytes) -> None:
+        planes = np.frombuffer(zlib.decompress(stored), np.uint8).reshape(6, -1)
+        known = np.cumsum(np.ascontiguousarray(planes[:2].T).view("<u2")[:, 0], dtype=np.int64)
+        width = np.ascontiguousarray(planes[2:].T).view("<u4")[:, 0].astype(np.int64)
+        self.width, self.start, self.rank = np.zeros((3, 1 << 16), np.int64)
+        self.width[known], self.start[known] = width, np.cumsum(width) - width
+        # A guess at one of the few most frequent ids says little; those at rare ones say most.
+        self.rank[known] = np.digitize(width, [1 << ID_BITS - 12, 1 << ID_BITS - 9, 1 << ID_BITS - 6]) * 32
+        self.at = np.repeat(known, width)
+
+    @staticmethod
+    def stored(blocks: list[np.ndarray]) -> bytes:
+        """The table for these blocks: steps between the ids that occur, and their widths, byte by byte."""
+        counts = sum((np.bincount(b, minlength=1 << 16) for b in blocks), np.zeros(1 << 16, np.int64))
+        known = np.flatnonzero(counts)
+        width = 1 + counts[known] * ((1 << ID_BITS) - len(known)) // max(1, counts.sum())
+        if len(width):
+            width[width.argmax()] += (1 << ID_BITS) - width.sum()
+        steps = np.diff(known, prepend=0).astype("<u2").view(np.uint8).reshape(-1, 2)
+        return zlib.compress(np.hstack([steps, width.astype("<u4").view(np.uint8).reshape(-1, 4)]).T.tobytes())
 
 
 def _odds(counts: np.ndarray) -> np.ndarray:
@@ -136,35 +133,32 @@ def _odds(counts: np.ndarray) -> np.ndarray:
     return (first << ODDS_BITS | second).reshape(-1)
 
 
-def _run(count: np.ndarray, coder: Writer | Reader, ids: np.ndarray) -> None:
+def _run(count: np.ndarray, coder: Writer | Reader, ids: np.ndarray, known: Frequencies) -> None:
     """Code or decode ``ids`` [step, lane]; lanes are sorted by falling count, so the active ones come first.
 
-    A lane goes on to the next refresh after its last id, with ids of zero.
+    A lane goes on to the next refresh after its last id, with the most frequent id.
     """
     every = len(count)
     decoding = isinstance(coder, Reader)
     guess = np.zeros((2, every * SLOTS), np.int32)  # four times the id, plus its trust of 0 to 3
     one = two = np.zeros(every, np.int64)
-    high, low = Frequencies(every), Frequencies(every)
-    trust = np.arange(32)
-    counts = np.tile(np.stack([1 + 4 * (trust >> 2 & 3), 1 + 2 * (trust & 3), np.full(32, 6), np.zeros(32, int)], 1),
+    trust = np.arange(MIXES)
+    counts = np.tile(np.stack([1 + 4 * (trust >> 2 & 3), 1 + 2 * (trust & 3), np.full(MIXES, 6), np.zeros(MIXES, int)], 1),
                      (every, 1, 1))
-    whole = np.int64(1 << 2 * HALF_BITS)
+    whole = np.int64(1 << ID_BITS)
     for begin, stop in zip(REFRESH, REFRESH[1:]):
         lanes = int(np.searchsorted(-count, -begin))
         if not lanes:
             break
-        high.refresh(lanes)
-        low.refresh(lanes)
         odds = _odds(counts[:lanes])
         lane, one, two = np.arange(lanes), one[:lanes], two[:lanes]
-        slots, mixes, events = lane * SLOTS, lane * 32, np.empty((stop - begin, lanes), np.int64)
+        slots, mixes, events = lane * SLOTS, lane * MIXES, np.empty((stop - begin, lanes), np.int64)
         for step in range(begin, stop):
             far_slot = slots + ((one * 40503 + two * 30011 >> 3) & SLOTS - 1)
             near_slot = slots + (one & SLOTS - 1)
             far_held, near_held = guess[0].take(far_slot), guess[1].take(near_slot)
             far, near = far_held >> 2, near_held >> 2
-            mix = mixes + (((far_held & 3) << 2 | near_held & 3) + (far == near) * np.int32(16))
+            mix = mixes + (((far_held & 3) << 2 | near_held & 3) + (far == near) * np.int32(16)) + known.rank.take(far)
             both = odds.take(mix)
             first, second = both >> ODDS_BITS, both & (1 << ODDS_BITS) - 1
             if decoding:
@@ -178,29 +172,16 @@ def _run(count: np.ndarray, coder: Writer | Reader, ids: np.ndarray) -> None:
             end = np.where(miss, 1 << ODDS_BITS, np.where(right, first, second))
             coder.narrow(start, end - start, ODDS_BITS)
             if decoding:
-                at = coder.target(lanes, 2 * HALF_BITS)
-                upper = high.find(at >> HALF_BITS)
-            else:
-                upper = now >> 8
-            held = high.table.take(high.base + upper)
-            start, width = (held >> 13).astype(np.int64) << HALF_BITS, (held & 8191).astype(np.int64)
-            if decoding:
-                lower = low.find(np.minimum(((at - start) / width).astype(np.int64), (1 << HALF_BITS) - 1))
-                now = np.where(miss, upper << 8 | lower, np.where(right, far, near))
+                now = np.where(miss, known.at.take(coder.target(lanes, ID_BITS)), np.where(right, far, near))
                 ids[step, :lanes] = now
-            else:
-                lower = now & 255
-            held = low.table.take(low.base + lower)
-            coder.narrow((start + width * (held >> 13)) * miss, np.where(miss, width * (held & 8191), whole), 2 * HALF_BITS)
+            coder.narrow(known.start.take(now) * miss, np.where(miss, known.width.take(now), whole), ID_BITS)
             coder.shift(lanes)
             events[step - begin] = mix * 4 + np.where(miss, 2, ~right)
             fresh = now << 2
             guess[0][far_slot] = np.where(now == far, np.minimum(far_held + 1, fresh + 3), fresh)
             guess[1][near_slot] = np.where(now == near, np.minimum(near_held + 1, fresh + 3), fresh)
             one, two = now, one
-        counts[:lanes] += 4 * np.bincount(events.reshape(-1), minlength=lanes * 128).reshape(lanes, 32, 4)
-        high.learn(ids[begin:stop, :lanes] >> 8)
-        low.learn(ids[begin:stop, :lanes] & 255)
+        counts[:lanes] += 4 * np.bincount(events.reshape(-1), minlength=lanes * MIXES * 4).reshape(lanes, MIXES, 4)
 
 
 def _steps(longest: int) -> int:
@@ -208,41 +189,44 @@ def _steps(longest: int) -> int:
     return next(stop for stop in REFRESH if stop >= longest)
 
 
-def encode_blocks(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of up to ``BLOCK`` ids below 65,536 as bytes."""
+def encode_blocks(blocks: list[np.ndarray]) -> tuple[bytes, list[bytes]]:
+    """(table of frequencies, each block of up to ``BLOCK`` ids below 65,536 as bytes)."""
+    if any(len(b) and (b.max() >= 1 << 16 or b.min() < 0) for b in blocks):
+        raise ValueError("ids must lie between 0 and 65,535")
+    table = Frequencies.stored(blocks)
+    known = Frequencies(table)
     order = sorted(range(len(blocks)), key=lambda k: -len(blocks[k]))
     count = np.array([len(blocks[k]) for k in order])
     out = [b""] * len(blocks)
-    if not len(count):
-        return out
-    ids = np.zeros((_steps(count[0]), len(count)), np.int64)
+    if not len(known.at):
+        return table, [HEADER.pack(MAGIC, 0, 0)] * len(blocks)
+    ids = np.full((_steps(count[0]), len(count)), known.width.argmax())
     for lane, k in enumerate(order):
-        if len(blocks[k]) and (blocks[k].max() >= 1 << 16 or blocks[k].min() < 0):
-            raise ValueError("ids must lie between 0 and 65,535")
         ids[:len(blocks[k]), lane] = blocks[k]
     coder = Writer(len(count), len(ids))
-    _run(count, coder, ids)
+    _run(count, coder, ids, known)
     for k, words in zip(order, coder.finish()):
         out[k] = HEADER.pack(MAGIC, len(blocks[k]), zlib.crc32(blocks[k].astype("<u4").tobytes())) + words
-    return out
+    return table, out
 
 
-def decode_blocks(coded: list[bytes]) -> list[np.ndarray]:
-    """The ids of each block; fails if one doesn't match its checksum."""
+def decode_blocks(table: bytes, coded: list[bytes]) -> list[np.ndarray]:
+    """The ids of each block, given the table that it was coded with; fails if one doesn't match its checksum."""
+    known = Frequencies(table)
     heads = [HEADER.unpack_from(x) for x in coded]
     if any(h[0] != MAGIC or h[1] > BLOCK for h in heads):
         raise ValueError("not a block of coded ids")
     order = sorted(range(len(coded)), key=lambda k: -heads[k][1])
     count = np.array([heads[k][1] for k in order])
     out = [np.empty(0, np.uint32)] * len(coded)
-    if not len(count):
+    if not count.any():
         return out
     words = np.zeros((len(count), max(len(x) for x in coded) // 2 + 8), np.uint16)
     for lane, k in enumerate(order):
         part = np.frombuffer(coded[k], "<u2", offset=HEADER.size)
         words[lane, :len(part)] = part
     ids = np.zeros((_steps(count[0]), len(count)), np.int64)
-    _run(count, Reader(words), ids)
+    _run(count, Reader(words), ids, known)
     for lane, k in enumerate(order):
         out[k] = ids[:count[lane], lane].astype("<u4")
         if zlib.crc32(out[k].tobytes()) != heads[k][2]:

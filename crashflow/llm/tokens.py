@@ -1,8 +1,8 @@
 """Token-ID output: texts encoded with a given tokenizer and stored as range-coded blocks.
 
 Documents are sorted by id into parts. A stored row is a segment: some whole
-documents of one part, with their ids and lengths, and the blocks that hold
-their token ids (see ``idcoder``). Spark writes and commits the rows as
+documents of one part, with their ids and lengths, the blocks that hold their
+token ids and how frequent each id is among them (see ``idcoder``). Spark writes and commits the rows as
 Parquet files, so the output can lie in any store and a lost executor leaves
 no half-written file.
 """
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from crashflow.llm.idcoder import BLOCK, decode_blocks, encode_blocks
 
-SEGMENT_IDS = 128 * BLOCK  # ids after which a segment ends
-LANES = 4096               # blocks coded side by side
+SEGMENT_IDS = 4096 * BLOCK  # ids after which a segment ends; its blocks are coded side by side
 WORDS = 400_000            # encoded words that a worker remembers
 CLOSING = b".,;:!?"        # marks that end a word
-STORED = ("part int, before long, n_ids long, doc_ids array<long>, n_tokens array<long>, blocks array<binary>")
+STORED = ("part int, before long, n_ids long, doc_ids array<long>, n_tokens array<long>, frequencies binary, "
+          "blocks array<binary>")
 
 
 class WordEncoder:
@@ -169,29 +169,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
                     ids, lengths = encoder.encode(rows["text"].to_pylist(), end)
                     yield from zip(rows["doc_id"].to_pylist(), np.split(ids, np.cumsum(lengths)[:-1]))
 
-        def rows(waiting: list) -> pa.RecordBatch:
-            nonlocal written
-            coded = encode_blocks([b for x in waiting for b in x[2]])
-            ends = np.cumsum([len(x[2]) for x in waiting]).tolist()
-            blocks = [coded[a:b] for a, b in zip([0, *ends], ends)]
-            sizes = [sum(x[1]) for x in waiting]
-            before = (written + np.cumsum(sizes) - sizes).astype(np.int64)
-            written += sum(sizes)
-            return pa.record_batch(
-                [pa.array([part] * len(waiting), pa.int32()), pa.array(before),
-                 pa.array(sizes, pa.int64()), pa.array([x[0] for x in waiting], pa.list_(pa.int64())),
-                 pa.array([x[1] for x in waiting], pa.list_(pa.int64())), pa.array(blocks, pa.list_(pa.binary()))],
-                ["part", "before", "n_ids", "doc_ids", "n_tokens", "blocks"])
-
-        waiting, blocks = [], 0
-        for segment in _segments(encoded()):
-            waiting.append(segment)
-            blocks += len(segment[2])
-            if blocks >= LANES:
-                yield rows(waiting)
-                waiting, blocks = [], 0
-        if waiting:
-            yield rows(waiting)
+        for names, lengths, blocks in _segments(encoded()):
+            table, coded = encode_blocks(blocks)
+            yield pa.record_batch(
+                [pa.array([part], pa.int32()), pa.array([written]), pa.array([sum(lengths)]), pa.array([names], pa.list_(pa.int64())),
+                 pa.array([lengths], pa.list_(pa.int64())), pa.array([table]), pa.array([coded], pa.list_(pa.binary()))],
+                ["part", "before", "n_ids", "doc_ids", "n_tokens", "frequencies", "blocks"])
+            written += sum(lengths)
 
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("tie", F.xxhash64("text"))
     ordered = own.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
@@ -219,18 +203,14 @@ def read_tokens(spark: SparkSession, path: str, values: Callable[[np.ndarray, np
     list of ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, LANES * BLOCK // SEGMENT_IDS)
         for batch in batches:
-            for at in range(0, batch.num_rows, step):
-                rows = batch.slice(at, step).to_pylist()
-                blocks = iter(decode_blocks([b for r in rows for b in r["blocks"]]))
-                for r in rows:
-                    ids = np.concatenate([next(blocks) for _ in r["blocks"]])
-                    lengths = np.array(r["n_tokens"], np.int64)
-                    yield pa.record_batch([pa.array([r["part"]] * len(lengths), pa.int32()),
-                                           pa.array(r["doc_ids"], pa.int64()),
-                                           pa.array(r["before"] + np.cumsum(lengths) - lengths), pa.array(lengths),
-                                           values(lengths, ids)], ["part", "doc_id", "inside", "n_tokens", "value"])
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                ids = np.concatenate(decode_blocks(row["frequencies"], row["blocks"]))
+                lengths = np.array(row["n_tokens"], np.int64)
+                yield pa.record_batch([pa.array([row["part"]] * len(lengths), pa.int32()), pa.array(row["doc_ids"], pa.int64()),
+                                       pa.array(row["before"] + np.cumsum(lengths) - lengths), pa.array(lengths),
+                                       values(lengths, ids)], ["part", "doc_id", "inside", "n_tokens", "value"])
 
     stored = spark.read.schema(STORED).parquet(path)
     # One row per part, of which there are as many as partitions were written.
