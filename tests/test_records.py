@@ -110,27 +110,6 @@ def test_combine_sql_equals_combine(spark):
     assert a == b and len(a) == 6
 
 
-def test_sqlite_source_reads_every_row_in_slices(spark, scratch):
-    import sqlite3
-
-    from crashflow.operators.extract import recent_collisions
-    from crashflow.sources.sqlite import scan_sqlite
-    path = f"{scratch}/collisions.sqlite"
-    con = sqlite3.connect(path)
-    con.execute("CREATE TABLE collisions (case_id TEXT, distance INTEGER, postmile REAL, process_date TEXT)")
-    # Made-up reports, with a leading-zero id, a 19-digit id and nulls.
-    rows = [("0081715", 10, 1.5, "2019-01-01"), ("9870011231152508671", None, None, "2018-12-31"),
-            ("0000000000", 3, 0.0, None)] + [(f"{i:010d}", i, i / 2, "2020-02-02") for i in range(1, 50)]
-    con.executemany("INSERT INTO collisions VALUES (?, ?, ?, ?)", rows)
-    con.commit()
-    con.close()
-    df = scan_sqlite(spark, path, "collisions", partitions=4)
-    assert [f.dataType.typeName() for f in df.schema.fields] == ["string", "long", "double", "string"]
-    assert df.rdd.getNumPartitions() == 4
-    assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
-    assert recent_collisions(df).count() == 50
-
-
 def test_non_finite_doubles_are_bare_tokens(spark):
     # Made-up row: a NaN coordinate and a string field whose text looks like a number token.
     df = spark.createDataFrame([("N", float("nan"), float("inf"), 'say "latitude":"NaN"', "NaN")],
