@@ -50,6 +50,13 @@ def parse_decimal(c) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def plain_decimal(c) -> Column:
+    """The shortest text of a double without an exponent and with at least one decimal place, such as 12.0."""
+    text = _col(c).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def _fields(schema: StructType, *kinds: str) -> str:
     """A pattern for the quoted names of the schema's fields of some types; matches nothing without any."""
     names = [re.escape(f.name) for f in schema.fields if f.dataType.typeName() in kinds]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashflow.functions.records import plain_decimal
 from crashflow.operators.extract import orphans
 
 
@@ -74,3 +75,34 @@ def orphan_coordinates(raw: DataFrame, collisions: DataFrame) -> DataFrame:
         "row_index", "case_id",
         F.coalesce(F.col("__hit") & ~F.col("case_id").startswith("0"), F.lit(False))
         .alias("recoverable")).unionByName(null_ids)
+
+
+def version_changes(reports: DataFrame, key: str, date: str) -> DataFrame:
+    """What later versions of a row changed: one row per later version of a ``key`` and changed column.
+
+    Versions are the distinct rows of a key, in the order of their ``date``,
+    then of their other columns. Keys with a single version, by far the most,
+    are left out before whole rows are shuffled. Returns the key, version,
+    previous and own date, column_name, old_value and new_value as text.
+    """
+    order = [date, *[c for c in reports.columns if c not in (key, date)]]
+    # The hash passes over nulls, so it also takes which columns are null.
+    row = F.xxhash64(*order, *[F.col(c).isNull() for c in order])
+    revised = reports.select(key, row.alias("row")).groupBy(key).agg(
+        F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select(key)
+    versions = reports.join(revised, key, "left_semi").distinct()
+    along = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    pairs = versions.select(key, F.row_number().over(along).alias("version"), F.struct(*order).alias("new"),
+                            F.lag(F.struct(*order)).over(along).alias("old")).where("version > 1")
+
+    def text(row: str, field) -> Column:
+        value = F.col(row)[field.name]
+        return plain_decimal(value) if field.dataType.typeName() == "double" else value.cast("string")
+
+    changes = F.filter(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), text("old", f).alias("old_value"), text("new", f).alias("new_value"),
+                 (~F.col("old")[f.name].eqNullSafe(F.col("new")[f.name])).alias("changed"))
+        for f in reports.schema if f.name in order[1:]]), lambda x: x["changed"])
+    return pairs.select(key, "version", F.col("old")[date].alias(f"previous_{date}"), F.col("new")[date].alias(date),
+                        F.explode(changes).alias("c")).select(key, "version", f"previous_{date}", date,
+                                                              "c.column_name", "c.old_value", "c.new_value")

@@ -51,3 +51,8 @@ def party_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Collision reports whose declared party_count differs from their party rows."""
     return quality.party_count_mismatches(table(spark, root, "collisions").select("case_id", "party_count"),
                                           table(spark, root, "parties").select("case_id"))
+
+
+def report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What revised collision reports changed, field by field."""
+    return quality.version_changes(table(spark, root, "collisions"), "case_id", "process_date")

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff
-from crashflow.plans import casualties, locations, log, makes, quality
+from crashflow.plans import casualties, locations, log, makes, quality, safety
 
 CASES = [
     (makes.recent_collisions, makes.RECENT_COLLISIONS_SQL),
@@ -39,6 +39,9 @@ CASES = [
     (quality.orphan_child_rows, quality.ORPHAN_CHILD_ROWS_SQL),
     (quality.repeated_case_ids, quality.REPEATED_CASE_IDS_SQL),
     (quality.party_count_mismatches, quality.PARTY_COUNT_MISMATCHES_SQL),
+    (safety.highway_mile_counts, safety.HIGHWAY_MILE_COUNTS_SQL),
+    (safety.collision_hotspots, safety.COLLISION_HOTSPOTS_SQL),
+    (safety.severity_patterns, safety.SEVERITY_PATTERNS_SQL),
     (log.log_backlog_summary, log.LOG_BACKLOG_SUMMARY_SQL),
 ]
 
