@@ -35,3 +35,9 @@ def test_texts_that_share_an_id_are_kept_each_by_itself(spark):
         "doc_id", "text", "lang", "source", "10L n_chars")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert {(r["doc_id"], r["text"]) for r in kept} == {(1, a), (5, b), (5, c), (None, a)} and len(kept) == 4
+
+
+def test_stages_on_an_empty_table(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    none = spark.read.parquet(f"{root}/documents.parquet").where("false")
+    assert [stage(spark, none, root).count() for _, stage in corpus_pipeline.STAGES] == [0] * len(corpus_pipeline.STAGES)
