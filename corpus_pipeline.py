@@ -49,12 +49,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     """Documents repeated or dropped by the rates that bring the mix to its target weights.
 
     A rate of 1.3 gives one copy, and a second one with a chance of 0.3 that
-    a hash of the id decides.
+    a hash of the id decides. Texts that share a doc_id take the least number
+    of copies that one of them gets.
     """
     rates = mixing.mix(docs, queries.domain_labels(spark, root), queries.TARGETS)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
-    copies = rates.select("doc_id", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
-    taken = docs.join(copies.dropDuplicates(["doc_id"]), "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    copies = rates.groupBy("doc_id").agg(F.min(F.floor(F.col("rate") + chance)).cast("int").alias("copies"))
+    taken = docs.join(copies, "doc_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
     return taken.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
