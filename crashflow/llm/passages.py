@@ -1,23 +1,26 @@
 """Removal of repeated passages, by refining buckets as suffix arrays are built.
 
 Two suffixes agree in their first ``length`` bytes when they stay in one
-bucket down to that depth. The first buckets hold equal ``GRAM``-byte strings.
-A bucket that one document fills is final at once. The others are refined by
-the bucket identifiers found at later offsets: first for whole stretches of
-neighbouring suffixes (most copies are settled there), then for single ones.
-Identifiers are hashes of a bucket's string, so every executor knows them
-without a global sort, and those of long strings are made from those of
-shorter ones.
-
-Of the first buckets, each window of ``length`` bytes only enters the one with
-the least identifier among its own, so equal windows meet and few entries are
-shuffled.
+bucket down to that depth. The first buckets hold equal strings of half that
+length. Each window of ``length`` bytes only enters the one with the least
+identifier among its own, so equal windows meet and few entries are shuffled.
+Whole stretches of neighbouring windows are compared there first: most copies
+are settled by that, and so is a bucket that one document fills.
+
+The bytes of the other stretches meet by bucket. There, all their suffixes are
+sorted by a few bytes, then by the buckets found at later offsets. The pointers
+of the refined buckets serve the next, deeper refinement, until ``length`` bytes
+are compared. So no passage is removed for a mere equality of hashes.
+
+Strings that stand in very many documents are looked for on a sample first.
+Their buckets are spread over all tasks: stretches by their own identifiers,
+then windows by theirs. The sample decides where entries meet, not what is found.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashflow.llm.graph import written
-from crashflow.llm.packs import PACKED, pack, unpack
+from crashflow.llm.packs import PACKED, deal, digits, pack, unpack
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SHARD_BYTES = 12_000_000   # text whose entries meet in one task, on average
 BATCH_BYTES = 12_000_000   # text whose entries are packed together
+SHARD_STRETCHES = 60_000   # stretches refined in one task, on average
+FAN = 256                  # shards to which a batch is dealt in one step, at most
+SAMPLE_BYTES = 16_000_000  # text searched for frequent strings, at least
+SAMPLE_SHARE = 1e-4        # share of all text searched for them, at least
+FREQUENT = 25              # sampled documents that make a string a frequent one
+MOST_FREQUENT = 100_000    # frequent strings that every task knows, at most
 NO_ID = (1 << 63) - 1      # stands for a null doc_id, after every other
 FOUND = "id long, key long, open boolean"
 
@@ -58,27 +67,18 @@ class Hasher:
     def strings(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((sums[end] - sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
-    def grams(self, sums: np.ndarray, gram: int) -> np.ndarray:
+    def stretches(self, sums: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """(bucket, identifier, first window, end of the last window) for each run of windows in one bucket."""
+        gram = (length + 2) // 2
         n = len(sums) - gram
-        return _mix((sums[gram:] - sums[:n]) * self.down[:n])
-
-    def stretches(self, text: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
-        """(bucket, identifier, first window, end of the last window, grams) for each run of windows in one bucket."""
-        sums = self.sums(text)
-        grams = self.grams(sums, gram)
-        least, width = grams, 1
+        least, width = _mix((sums[gram:] - sums[:n]) * self.down[:n]), 1
         while width < length - gram + 1:
             step = min(width, length - gram + 1 - width)
             least = np.minimum(least[:-step], least[step:])
             width += step
         start = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
         end = np.append(start[1:], len(least)) + length - 1
-        return least[start], self.strings(sums, start, end), start, end, grams
-
-
-def _windows(grams: np.ndarray, at: np.ndarray, length: int, gram: int) -> np.ndarray:
-    """Identifiers of the windows at ``at``, from those of their first and last gram."""
-    return _mix(grams[at] * np.uint64(3) + grams[at + length - gram])
+        return least[start], self.strings(sums, start, end), start, end
 
 
 def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -98,33 +98,77 @@ def _found(doc: np.ndarray, key: np.ndarray, is_open: np.ndarray) -> pa.Table:
     return pa.table({"id": doc, "key": key.view(np.int64), "open": is_open})
 
 
-def settle_stretches(group: pa.Table) -> pa.Table:
-    """Stretches that an earlier document holds whole, and open ones: those that share
-    a bucket with another document's different stretch."""
-    doc, (bucket, name) = unpack(group)
+def settle_stretches(doc: np.ndarray, keys: list[np.ndarray], repeats: bool, frequent: np.ndarray) -> pa.Table:
+    """Stretches that an earlier document holds whole (all of them, if known as ``repeats``), and open ones:
+    those that share a bucket with another document's different stretch, or may do so elsewhere."""
+    bucket, name = keys
+    if repeats:
+        return _found(doc, name, np.zeros(len(doc), bool))
     order, first = _first_holder(doc, [bucket, name])
     doc, bucket, name = doc[order], bucket[order], name[order]
     new = np.diff(bucket, prepend=~bucket[:1]) != 0
     place, starts = np.cumsum(new) - 1, np.flatnonzero(new)
     several = (np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)) & \
-        (np.minimum.reduceat(name, starts) != np.maximum.reduceat(name, starts))
+        (np.minimum.reduceat(name, starts) != np.maximum.reduceat(name, starts)) | np.isin(bucket[starts], frequent)
     later = doc > first
     some = later | several[place]
     return _found(doc[some], name[some], ~later[some])
 
 
-def settle_windows(group: pa.Table) -> pa.Table:
-    """Windows that also start in an earlier document."""
-    doc, (name,) = unpack(group)
-    order, first = _first_holder(doc, [name])
-    later = doc[order] > first
-    return _found(doc[order][later], name[order][later], np.zeros(later.sum(), bool))
+def repeated_places(text: np.ndarray, left: np.ndarray, doc: np.ndarray, length: int) -> np.ndarray:
+    """Places in ``text`` whose next ``length`` bytes also stand in a smaller document.
 
-
-def _packed(entries: Iterator[tuple[int, int, list[np.ndarray]]], shards: int) -> Iterator[pa.RecordBatch]:
-    """Pack (document, size of its text, keys). Of equal entries only the one of the
-    smallest document is looked up; the others are known to be repeats and go along
-    in shards of their own, so that a passage in very many documents fills no task."""
+    ``left`` says how many bytes follow each place before its string ends, and
+    ``doc`` whose string it is. Places are sorted into buckets by their first
+    few bytes. A bucket's pointer is the rank of its first member. Each pass
+    about doubles the depth: it sorts a bucket by the pointers that hold at the
+    offset already compared, and gives its parts pointers of their own. A
+    bucket of one document is left as it is, since no other can match in it.
+    """
+    depths = [length]
+    while depths[-1] > 8:
+        depths.append((depths[-1] + 1) // 2)
+    depth = depths.pop()
+    at = np.flatnonzero(left >= depth)
+    key = np.zeros(len(at), np.uint64)
+    for k in range(depth):
+        key = key << np.uint64(8) | text[at + k]
+    pointer = np.zeros(len(text), np.int64)
+    while len(at):
+        order = np.argsort(key)
+        at, key = at[order], key[order]
+        old, owner = pointer[at], doc[at]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        part = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(at))))
+        whole = np.append(True, old[1:] != old[:-1])
+        pointer[at] = old + starts[part] - np.flatnonzero(whole)[np.cumsum(whole) - 1]
+        least = np.minimum.reduceat(owner, starts)
+        if not depths:
+            return at[owner > least[part]]
+        at = at[(least < np.maximum.reduceat(owner, starts))[part]]
+        compared, depth = depth, depths.pop()
+        at = at[left[at] >= depth]
+        key = pointer[at] * len(text) + pointer[at + depth - compared]
+    return at
+
+
+def settle_windows(doc: np.ndarray, keys: list[np.ndarray], repeats: bool, length: int) -> pa.Table:
+    """Windows that also start in an earlier document; all of them, if known as ``repeats``."""
+    _, size, *words = keys
+    size, place = size.astype(np.int64), np.arange(8 * len(words))
+    inside = place < size[:, None]
+    owner, offset = np.nonzero(inside)
+    text, left, doc = np.stack(words, axis=1).view(np.uint8)[inside], size[owner] - offset, doc[owner]
+    at = np.flatnonzero(left >= length) if repeats else repeated_places(text, left, doc, length)
+    hasher = Hasher()
+    return _found(doc[at], hasher.strings(hasher.sums(text.tobytes()), at, at + length), np.zeros(len(at), bool))
+
+
+def _packed(entries: Iterator[tuple[int, int, list[np.ndarray]]],
+            place: Callable[[list[np.ndarray]], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Pack (document, size of its text, keys) for the shards that ``place`` names. Of equal entries only
+    those of the smallest document are looked up; the others are known to be repeats and go along in
+    shards below 0, so that a passage in very many documents fills no task."""
     docs, parts, size = [], [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -133,10 +177,11 @@ def _packed(entries: Iterator[tuple[int, int, list[np.ndarray]]], shards: int) -
         if not len(owner):
             return
         order, first = _first_holder(ids[owner], keys)
-        repeat = ids[owner][order] > first
-        shard = (keys[0][order] % np.uint64(shards)).astype(np.int64)
-        shard[repeat] = -1 - (int(keys[0][0] % np.uint64(shards)) + np.arange(repeat.sum()) // 100_000) % shards
-        yield pack(shard + shards, ids, owner[order], [k[order] for k in keys])
+        keys, owner = [k[order] for k in keys], owner[order]
+        repeat = ids[owner] > first
+        shard = place(keys)
+        shard[repeat] = -1 - (int(keys[0][0] % np.uint64(FAN)) + np.arange(repeat.sum()) // 100_000) % FAN
+        yield pack(shard, ids, owner, keys)
 
     for doc, length, keys in entries:
         docs.append(doc)
@@ -149,6 +194,30 @@ def _packed(entries: Iterator[tuple[int, int, list[np.ndarray]]], shards: int) -
         yield from flush()
 
 
+def _texts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """(document, its bytes, the numbers in each of the columns) for each row."""
+    for batch in batches:
+        for row in zip(batch["id"], batch["text"], *[batch[c] for c in columns]):
+            yield row[0].as_py(), (row[1].as_py() or "").encode("utf-8", "surrogatepass"), *[
+                x.values.to_numpy() if x.is_valid else np.empty(0, np.int64) for x in row[2:]]
+
+
+def frequent_buckets(own: DataFrame, size: int, length: int) -> np.ndarray:
+    """Buckets that very many documents enter, found on a sample."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            found = [np.unique(hasher.stretches(hasher.sums(text), length)[0]) for _, text in _texts([batch]) if len(text) >= length]
+            if found:
+                bucket, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.record_batch([pa.array(bucket.view(np.int64)), pa.array(n.astype(np.int64))], ["bucket", "n"])
+
+    sample = own.sample(min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(1, size))), seed=1)
+    rows = sample.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= FREQUENT).orderBy(F.desc("n"), "bucket").limit(MOST_FREQUENT).collect()
+    return np.array([r["bucket"] for r in rows], np.int64).view(np.uint64)
+
+
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts in a document with a smaller doc_id.
 
@@ -159,47 +228,57 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     doc_id are one document to the comparison, so they remove nothing from
     each other. Other columns are not read.
     """
-    gram = (length + 2) // 2
     own = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col("text").cast("string"))
-    shards = math.ceil((own.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SHARD_BYTES) or 1
+    size = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    frequent = frequent_buckets(own, size, length)
+    n_words = (2 * length - (length + 2) // 2 + 7) // 8   # a stretch's bytes, eight to a key
 
-    def texts(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
-        for batch in batches:
-            for row in zip(batch["id"], batch["text"], *[batch[c] for c in columns]):
-                yield row[0].as_py(), (row[1].as_py() or "").encode("utf-8", "surrogatepass"), *[
-                    x.values.to_numpy() if x.is_valid else np.empty(0, np.int64) for x in row[2:]]
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         hasher = Hasher()
-        return _packed(((doc, len(text), list(hasher.stretches(text, length, gram)[:2]))
-                        for doc, text in texts(batches) if len(text) >= length), shards)
-
-    def open_windows(hasher: Hasher, text: bytes, open_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(places, identifiers) of the windows in open stretches."""
-        _, name, start, end, grams = hasher.stretches(text, length, gram)
-        some = np.isin(name.view(np.int64), open_)
-        at = _spread(start[some], end[some] - start[some] - length + 1)
-        return at, _windows(grams, at, length, gram)
+        for doc, text in _texts(batches):
+            if len(text) >= length:
+                yield doc, len(text), list(hasher.stretches(hasher.sums(text), length)[:2])
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The open stretches with their bytes; those of frequent buckets window by window."""
         hasher = Hasher()
-        return _packed(((doc, len(text), [open_windows(hasher, text, open_)[1]])
-                        for doc, text, open_ in texts(batches, "open") if len(open_)), shards)
+        for doc, text, open_ in _texts(batches, "open"):
+            if not len(open_):
+                continue
+            sums = hasher.sums(text)
+            spot, name, start, end = hasher.stretches(sums, length)
+            some = np.isin(name.view(np.int64), open_)
+            spot, start, end = spot[some], start[some], end[some]
+            # A stretch that repeats itself may be long: it goes in pieces, and equal ones once.
+            count = end - start - length + 1
+            most = np.where(np.isin(spot, frequent), 1, length - (length + 2) // 2 + 1)
+            pieces = -(-count // most)
+            most, stop = np.repeat(most, pieces), np.repeat(end, pieces)
+            start = np.repeat(start, pieces) + most * _spread(np.zeros_like(pieces), pieces)
+            end = np.minimum(start + most + length - 1, stop)
+            name, once = np.unique(hasher.strings(sums, start, end), return_index=True)
+            start, end = start[once], end[once]
+            spot = np.where(most[once] == 1, name, np.repeat(spot, pieces)[once])
+            place = np.arange(8 * n_words)
+            part = np.frombuffer(text + bytes(8 * n_words), np.uint8)[start[:, None] + place]
+            part[place >= (end - start)[:, None]] = 0
+            yield doc, len(text), [spot, (end - start).astype(np.uint64), *part.view(np.uint64).T]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
             rows = []
-            for doc, text, whole, open_, single in texts([batch], "whole", "open", "single"):
+            for doc, text, whole, open_, single in _texts([batch], "whole", "open", "single"):
                 edges = np.zeros(len(text) + 1, np.int64)
-                if len(whole):
-                    _, name, start, end, _ = hasher.stretches(text, length, gram)
+                if len(whole) or len(single):
+                    sums = hasher.sums(text)
+                    _, name, start, end = hasher.stretches(sums, length)
                     some = np.isin(name.view(np.int64), whole)
                     np.add.at(edges, start[some], 1)
                     np.add.at(edges, end[some], -1)
-                if len(single):
-                    at, name = open_windows(hasher, text, open_)
-                    at = at[np.isin(name.view(np.int64), single)]
+                    some = np.isin(name.view(np.int64), open_)
+                    at = _spread(start[some], (end - start)[some] - length + 1)
+                    at = at[np.isin(hasher.strings(sums, at, at + length).view(np.int64), single)]
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + length, -1)
                 gone = np.cumsum(edges[:-1]) > 0
@@ -211,19 +290,32 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 [pa.array([], t) for t in (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())],
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    def settled(rows: DataFrame, settle) -> DataFrame:
+    def settled(rows: DataFrame, entries: Callable, shards: int, spot: Callable, settle: Callable) -> DataFrame:
+        """What ``settle`` finds among the entries that meet in one of ``shards``, and the repeats known before."""
+        base, n_digits = digits(shards, FAN)
+
+        def place(keys: list[np.ndarray]) -> np.ndarray:
+            return (spot(keys) % np.uint64(shards)).astype(np.int64)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _packed(entries(batches), lambda keys: place(keys) // base ** (n_digits - 1))
+
         def one(group: pa.Table) -> pa.Table:
-            if group["shard"][0].as_py() >= shards:
-                return settle(group)
-            doc, keys = unpack(group)
-            return _found(doc, keys[-1], np.zeros(len(doc), bool))
-        return rows.groupBy("shard").applyInArrow(one, FOUND)
-
-    known = written(settled(own.mapInArrow(stretches, PACKED), settle_stretches).groupBy("id").agg(
-        F.collect_set(F.when(~F.col("open"), F.col("key"))).alias("whole"),
-        F.collect_set(F.when(F.col("open"), F.col("key"))).alias("open")), "stretches")
+            return settle(*unpack(group), group["shard"][0].as_py() < 0)
+
+        return deal(rows.mapInArrow(send, PACKED), base, n_digits, math.ceil(size / BATCH_BYTES) or 1, place) \
+            .groupBy("shard").applyInArrow(one, FOUND)
+
+    known = written(settled(
+        own, stretches, math.ceil(size / SHARD_BYTES) or 1, lambda keys: np.where(np.isin(keys[0], frequent), keys[1], keys[0]),
+        lambda *group: settle_stretches(*group, frequent)).groupBy("id").agg(
+            F.collect_set(F.when(~F.col("open"), F.col("key"))).alias("whole"),
+            F.collect_set(F.when(F.col("open"), F.col("key"))).alias("open")), "stretches")
+    n_open = known.agg(F.sum(F.size("open"))).first()[0] or 0
     joined = own.join(known.hint("shuffle_hash"), "id", "left")
-    single = settled(joined.where(F.size("open") > 0).select("id", "text", "open").mapInArrow(windows, PACKED), settle_windows) \
+    single = settled(
+        joined.where(F.size("open") > 0).select("id", "text", "open"), open_stretches,
+        math.ceil(n_open / SHARD_STRETCHES) or 1, lambda keys: keys[0], lambda *group: settle_windows(*group, length)) \
         .groupBy("id").agg(F.collect_set("key").alias("single"))
     return joined.join(single.hint("shuffle_hash"), "id", "left").select("id", "text", "whole", "open", "single").mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

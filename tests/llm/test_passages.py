@@ -1,7 +1,12 @@
+import random
+
+import numpy as np
 import pytest
-from made import documents, texts
+from made import documents, sentence, texts
+from pyspark.sql import functions as F
 
-from crashflow.llm.passages import remove_repeats
+from crashflow.llm import passages
+from crashflow.llm.passages import remove_repeats, repeated_places
 
 
 def brute(rows, length):
@@ -39,3 +44,34 @@ def test_nothing_in_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
     got = remove_repeats(documents(spark, [(1, None), (2, "short")])).collect()
     assert sorted(tuple(r)[2:] for r in got) == [(0, 0, 0), (5, 0, 0)]
+
+
+@pytest.mark.parametrize("length", [3, 8, 9, 21, 50])
+def test_refined_buckets_find_the_repeated_places(length):
+    rng = np.random.default_rng(length)
+    for letters in (1, 2, 4):
+        parts = [rng.integers(0, letters, rng.integers(0, 90)).astype(np.uint8) for _ in range(60)]
+        parts += [np.concatenate([parts[k], parts[k + 1]]) for k in range(0, 40, 3)]
+        doc = rng.integers(0, 30, len(parts))
+        got = repeated_places(np.concatenate(parts), np.concatenate([np.arange(len(p), 0, -1) for p in parts]),
+                              np.repeat(doc, [len(p) for p in parts]), length)
+        strings, first = [], {}
+        for d, p in zip(doc, parts):
+            for k in range(len(p)):
+                part = p[k:k + length].tobytes() if k + length <= len(p) else None
+                strings.append((d, part))
+                first[part] = min(first.get(part, d), d)
+        assert sorted(got) == [k for k, (d, part) in enumerate(strings) if part is not None and d > first[part]]
+
+
+def test_a_string_in_most_documents_is_spread_over_the_tasks(spark, monkeypatch):
+    for name, value in {"FREQUENT": 5, "SHARD_BYTES": 2000, "SHARD_STRETCHES": 40, "BATCH_BYTES": 3000, "FAN": 3}.items():
+        monkeypatch.setattr(passages, name, value)
+    line = "this line of more than fifty characters stands in every document of the table"
+    rows = [(k, f"{sentence(random.Random(k), 4)} {line[k % 9:]} {sentence(random.Random(k % 31), 5)}") for k in range(90)]
+    rows.append((200, "long " + " ".join(t for _, t in rows[::-1]) * 20))
+    docs = documents(spark, rows)
+    size = sum(len(t.encode()) for _, t in rows)
+    assert len(passages.frequent_buckets(docs.select(F.col("doc_id").alias("id"), "text"), size, 50))
+    got = [(r[0], bytes(r[1]), *tuple(r)[2:]) for r in remove_repeats(docs).collect()]
+    assert sorted(got) == sorted(brute(rows, 50))
