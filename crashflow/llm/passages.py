@@ -35,6 +35,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 SHARD_BYTES = 12_000_000   # text whose entries meet in one task, on average
 BATCH_BYTES = 12_000_000   # text whose entries are packed together
 SHARD_STRETCHES = 60_000   # stretches refined in one task, on average
+SLICE_STRETCHES = 10_000   # stretches refined at once, on average
 FAN = 256                  # shards to which a batch is dealt in one step, at most
 SAMPLE_BYTES = 16_000_000  # text searched for frequent strings, at least
 SAMPLE_SHARE = 1e-4        # share of all text searched for them, at least
@@ -153,15 +154,23 @@ def repeated_places(text: np.ndarray, left: np.ndarray, doc: np.ndarray, length:
 
 
 def settle_windows(doc: np.ndarray, keys: list[np.ndarray], repeats: bool, length: int) -> pa.Table:
-    """Windows that also start in an earlier document; all of them, if known as ``repeats``."""
-    _, size, *words = keys
-    size, place = size.astype(np.int64), np.arange(8 * len(words))
-    inside = place < size[:, None]
-    owner, offset = np.nonzero(inside)
-    text, left, doc = np.stack(words, axis=1).view(np.uint8)[inside], size[owner] - offset, doc[owner]
-    at = np.flatnonzero(left >= length) if repeats else repeated_places(text, left, doc, length)
-    hasher = Hasher()
-    return _found(doc[at], hasher.strings(hasher.sums(text.tobytes()), at, at + length), np.zeros(len(at), bool))
+    """Windows that also start in an earlier document; all of them, if known as ``repeats``.
+
+    Whole buckets are refined together, about ``SLICE_STRETCHES`` stretches at a time.
+    """
+    hasher, slices = Hasher(), len(doc) // SLICE_STRETCHES + 1
+    part = (keys[0] >> np.uint64(32)) % np.uint64(slices)
+
+    def one(some: np.ndarray) -> pa.Table:
+        size, *words = (k[some] for k in keys[1:])
+        size, place = size.astype(np.int64), np.arange(8 * len(words))
+        inside = place < size[:, None]
+        owner, offset = np.nonzero(inside)
+        text, left, of = np.stack(words, axis=1).view(np.uint8)[inside], size[owner] - offset, doc[some][owner]
+        at = np.flatnonzero(left >= length) if repeats else repeated_places(text, left, of, length)
+        return _found(of[at], hasher.strings(hasher.sums(text.tobytes()), at, at + length), np.zeros(len(at), bool))
+
+    return pa.concat_tables([one(part == k) for k in range(slices)])
 
 
 def _packed(entries: Iterator[tuple[int, int, list[np.ndarray]]],

@@ -65,7 +65,7 @@ def test_refined_buckets_find_the_repeated_places(length):
 
 
 def test_a_string_in_most_documents_is_spread_over_the_tasks(spark, monkeypatch):
-    for name, value in {"FREQUENT": 5, "SHARD_BYTES": 2000, "SHARD_STRETCHES": 40, "BATCH_BYTES": 3000, "FAN": 3}.items():
+    for name, value in {"FREQUENT": 5, "SHARD_BYTES": 2000, "SHARD_STRETCHES": 40, "SLICE_STRETCHES": 15, "BATCH_BYTES": 3000, "FAN": 3}.items():
         monkeypatch.setattr(passages, name, value)
     line = "this line of more than fifty characters stands in every document of the table"
     rows = [(k, f"{sentence(random.Random(k), 4)} {line[k % 9:]} {sentence(random.Random(k % 31), 5)}") for k in range(90)]
