@@ -4,13 +4,14 @@ Two suffixes agree in their first ``length`` bytes when they stay in one
 bucket down to that depth. The first buckets hold equal strings of half that
 length. Each window of ``length`` bytes only enters the one with the least
 identifier among its own, so equal windows meet and few entries are shuffled.
-Whole stretches of neighbouring windows are compared there first: most copies
-are settled by that, and so is a bucket that one document fills.
+Whole stretches of neighbouring windows are compared there first, by 128 bits of
+identifiers: most copies are settled by that, and so is a bucket that one
+document fills.
 
 The bytes of the other stretches meet by bucket. There, all their suffixes are
 sorted by a few bytes, then by the buckets found at later offsets. The pointers
 of the refined buckets serve the next, deeper refinement, until ``length`` bytes
-are compared. So no passage is removed for a mere equality of hashes.
+are compared.
 
 Strings that stand in very many documents are looked for on a sample first.
 Their buckets are spread over all tasks: stretches by their own identifiers,
@@ -189,7 +190,7 @@ def _packed(entries: Iterator[tuple[int, int, list[np.ndarray]]],
         keys, owner = [k[order] for k in keys], owner[order]
         repeat = ids[owner] > first
         shard = place(keys)
-        shard[repeat] = -1 - (int(keys[0][0] % np.uint64(FAN)) + np.arange(repeat.sum()) // 100_000) % FAN
+        shard[repeat] = -1 - (int(_mix(ids[:1].view(np.uint64))[0] % np.uint64(FAN)) + np.arange(repeat.sum()) // 100_000) % FAN
         yield pack(shard, ids, owner, keys)
 
     for doc, length, keys in entries:
