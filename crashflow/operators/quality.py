@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashflow.functions.records import plain_decimal
 from crashflow.operators.extract import orphans
+from crashflow.operators.skew import shuffled
 
 
 def orphan_child_rows(parties: DataFrame, victims: DataFrame, collisions: DataFrame) -> DataFrame:
@@ -27,14 +28,14 @@ def repeated_case_ids(collisions: DataFrame) -> DataFrame:
     """
     repeated = (collisions.groupBy("case_id").agg(F.count(F.lit(1)).alias("reports"))
                 .where(F.col("reports") >= 2))
-    copies = collisions.join(repeated.select("case_id"), "case_id", "left_semi")
+    copies = collisions.join(shuffled(repeated.select("case_id")), "case_id", "left_semi")
     per_row = copies.groupBy(*collisions.columns).agg(F.count(F.lit(1)).alias("__n"))
     differ = per_row.groupBy("case_id").agg(
         F.count(F.lit(1)).alias("distinct_reports"),
         F.count_distinct("process_date").alias("process_dates"),
         F.min("process_date").alias("first_process_date"),
         F.max("process_date").alias("last_process_date"))
-    return repeated.join(differ, "case_id").select(
+    return repeated.join(shuffled(differ), "case_id").select(
         "case_id", "reports", "distinct_reports", "process_dates", "first_process_date", "last_process_date")
 
 
@@ -49,7 +50,7 @@ def party_count_mismatches(collisions: DataFrame, parties: DataFrame) -> DataFra
         F.collect_set("party_count").alias("__declared"))
     counted = parties.where(F.col("case_id").isNotNull()).groupBy("case_id").agg(
         F.count(F.lit(1)).alias("parties"))
-    joined = declared.join(counted, "case_id", "left").withColumn(
+    joined = declared.join(shuffled(counted), "case_id", "left").withColumn(
         "parties", F.coalesce(F.col("parties"), F.lit(0)).cast("bigint"))
     values = F.when(F.size("__declared") == 0, F.array(F.lit(None).cast("int"))).otherwise(F.col("__declared"))
     exploded = joined.select("case_id", "parties", F.explode(values).alias("declared"))
@@ -65,11 +66,11 @@ def orphan_coordinates(raw: DataFrame, collisions: DataFrame) -> DataFrame:
     # Null ids are orphans that can never be recovered; they skip both joins
     # so that many of them never crowd one task.
     null_ids = rows.where(F.col("case_id").isNull()).withColumn("recoverable", F.lit(False))
-    unmatched = rows.where(F.col("case_id").isNotNull()).join(ids, "case_id", "left_anti") \
+    unmatched = rows.where(F.col("case_id").isNotNull()).join(shuffled(ids), "case_id", "left_anti") \
         .select("row_index", "case_id")
     stripped = ids.select(F.regexp_replace("case_id", "^0+", "").alias("__stripped")).distinct()
     flagged = unmatched.join(
-        stripped.withColumn("__hit", F.lit(True)),
+        shuffled(stripped.withColumn("__hit", F.lit(True))),
         unmatched["case_id"] == stripped["__stripped"], "left")
     return flagged.select(
         "row_index", "case_id",
@@ -90,7 +91,7 @@ def version_changes(reports: DataFrame, key: str, date: str) -> DataFrame:
     row = F.xxhash64(*order, *[F.col(c).isNull() for c in order])
     revised = reports.select(key, row.alias("row")).groupBy(key).agg(
         F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select(key)
-    versions = reports.join(revised, key, "left_semi").distinct()
+    versions = reports.join(shuffled(revised), key, "left_semi").distinct()
     along = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     pairs = versions.select(key, F.row_number().over(along).alias("version"), F.struct(*order).alias("new"),
                             F.lag(F.struct(*order)).over(along).alias("old")).where("version > 1")

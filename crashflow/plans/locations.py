@@ -14,7 +14,7 @@ from crashflow.operators.geo import county_extent as extent_of
 from crashflow.operators.geo import counts_per_county, locate_points
 from crashflow.operators.quality import orphan_coordinates as orphans_of
 from crashflow.operators.reports import cap_rows, count_by
-from crashflow.operators.skew import hot_keys, salted_join
+from crashflow.operators.skew import hot_keys, salted_join, shuffled
 from crashflow.plans.common import (cleaned_coordinates, combined_batch, located, points, polygons, recent,
                                     table)
 from crashflow.plans.makes import COUNTED_PARTIES_SQL, counted_parties
@@ -337,7 +337,7 @@ def makes_by_county(spark: SparkSession, root: str) -> DataFrame:
 def collisions_without_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Recent collisions that no cleaned coordinates row with both values locates."""
     usable = with_both_coordinates(cleaned_coordinates(spark, root)).select("case_id").distinct()
-    missing = recent(spark, root).select("case_id").join(usable, "case_id", "left_anti")
+    missing = recent(spark, root).select("case_id").join(shuffled(usable), "case_id", "left_anti")
     return count_by(missing, "case_id", "reports")
 
 
@@ -346,7 +346,7 @@ def join_fanout_keys(spark: SparkSession, root: str) -> DataFrame:
     m = count_by(cleaned_coordinates(spark, root).where(F.col("case_id").isNotNull()), "case_id",
                  "coordinate_rows")
     n = count_by(recent(spark, root).select("case_id"), "case_id", "collision_rows")
-    return (m.join(n, "case_id")
+    return (m.join(shuffled(n), "case_id")
             .withColumn("combined_rows", F.col("coordinate_rows") * F.col("collision_rows"))
             .where(F.col("combined_rows") >= 2))
 
