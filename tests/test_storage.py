@@ -63,6 +63,22 @@ def test_repeated_publishing_reads_only_what_is_new(spark, scratch):
     assert keys == {"a": 1, "b": 1, "c": 1, "d": 3}
 
 
+def test_a_repeated_run_makes_each_record_once(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def value(name):
+        made.add(1)
+        return json.dumps({"id": name})
+
+    records = spark.range(50).select(F.col("id").cast("string").alias("key"), F.udf(value, "string")("id").alias("value"))
+    transport = Transport("parquet", f"{scratch}/topics")
+    publish_new(records.where("key < 2"), transport, "T")
+    before = made.value
+    publish_new(records, transport, "T")
+    assert made.value - before == 50
+    assert read_topics(spark, transport, ["T"]).count() == 50
+
+
 def test_changes_and_old_snapshots_are_removed_once_covered(spark, scratch):
     """Made-up counts, one batch for each file; the table stays as small as its rows."""
     for k in range(12):
