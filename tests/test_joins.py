@@ -3,6 +3,8 @@
 import pytest
 
 from crashflow.plans import locations, makes, quality
+from crashflow.schemas import COLLISIONS_TOPIC, COORDINATES_TOPIC, LOG_DDL
+from crashflow.streaming.jobs import combine_log
 
 
 @pytest.mark.parametrize("job", [
@@ -11,3 +13,14 @@ from crashflow.plans import locations, makes, quality
 def test_case_ids_are_shuffled_not_broadcast(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_enrichment_parses_each_message_once(spark):
+    # Messages made up for the test.
+    log = spark.createDataFrame([(COLLISIONS_TOPIC, 0, 0, None, None, b'{"case_id":"1","distance":3}'),
+                                 (COORDINATES_TOPIC, 0, 0, None, None, b'{"case_id":"1","latitude":34.5}'),
+                                 (COORDINATES_TOPIC, 0, 1, None, None, b'{"latitude":34.5}')], LOG_DDL)
+    combined = combine_log(log)
+    plan = combined._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "Filter" in line and "from_json" in line]
+    assert [r.key for r in combined.collect()] == ["1"]

@@ -3,8 +3,8 @@
 import json
 import math
 
-from crashflow.functions.records import (encode_json, is_json_object, parse_decimal, parse_json, to_records,
-                                         to_text)
+from crashflow.functions.records import (encode_json, is_json_object, parse_decimal, parse_json, replace_where,
+                                         to_records, to_text)
 from crashflow.operators.enrich import clean_coordinates, coordinate_rejects
 from crashflow.schemas import COORDINATE_SCHEMA
 
@@ -150,3 +150,9 @@ def test_batch_publish_refuses_a_streaming_topic_folder(spark, scratch):
     publish_table(records, transport, "PARTIES")
     publish_table(records, transport, "PARTIES")
     assert spark.read.parquet(f"{scratch}/PARTIES").count() == 2
+
+
+def test_replace_where_changes_only_texts_that_match(spark):
+    texts = ["a\r\n\nb\rc", "plain", "", None, "\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(replace_where("t", ["\r", "\n"], r"[\r\n]+", " ").alias("v"))
+    assert [r.v for r in df.collect()] == ["a b c", "plain", "", None, " "]
