op4_secrets_in_documents: shuffle only texts that can hold a secret

Symptom: the secret scan wrote and read 576 MB of shuffle data for 0.51 GB of documents.
Evidence: one stage sent every whole text (563 MB) to the join with the candidates, of which there were 5,007 for 256,410 documents; another spent 339 CPU seconds, mostly on making the lower-case text anew for each trigram.
Fix: the join gets only texts that answer a rule's trigram query; rules without trigrams are searched before it. The lower-case text is made once for each document.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 641 -> 361 s, shuffle 0.70 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5639 -> 2092 s, shuffle 7.00 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 120 -> 33 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 368 -> 242 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -4,13 +4,16 @@ Each rule's pattern is turned into a Boolean query of the lower-case trigrams
 that every match must hold. The index lists, for those trigrams, the documents
 that contain them; intersecting the lists gives the candidates, and only they
 are searched with the pattern itself. A rule without mandatory trigrams
-searches every document. All steps are DataFrame functions.
+searches every document, before the join with the candidates, to which only
+texts that can match another rule are sent. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from re import _constants as kind_of
 from re import _parser
 
@@ -71,9 +74,9 @@ def trigram_query(pattern: str) -> list[list[str]]:
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The postings (trigram, doc_id) of the given trigrams."""
-    text = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select("doc_id", F.explode(held).alias("trigram"))
+    held = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
+    # As a column of its own the lower-case text is made once, not once for each trigram.
+    return docs.select("doc_id", F.lower("text").alias("lower")).select("doc_id", F.explode(held).alias("trigram"))
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -87,6 +90,12 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
             .where("found = size").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
 
 
+def can_match(lower: str, rules: list[Rule]) -> Column:
+    """Whether the lower-case text in a column answers the trigram query of one of the rules at least."""
+    lists = [part for rule in rules for part in trigram_query(rule.pattern)]
+    return reduce(or_, [reduce(and_, [F.contains(lower, F.lit(t)) for t in part]) for part in lists], F.lit(False))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value worked out once, however often ``use`` names it."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -140,9 +149,12 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
     """
     own = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = candidates(own, rules).withColumnRenamed("doc_id", "candidate")
-    joined = own.join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
+    ranked = [(rule, rank, bool(trigram_query(rule.pattern))) for rank, rule in enumerate(rules)]
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    parts = [_spans(rule, rank) if not trigram_query(rule.pattern) else
-             F.when(F.array_contains("kinds", rule.kind), _spans(rule, rank)).otherwise(none)
-             for rank, rule in enumerate(rules)]
-    return joined.select("doc_id", F.array_sort(F.concat(*parts)).alias("spans"))
+    everywhere = F.concat(none, *[_spans(rule, rank) for rule, rank, indexed in ranked if not indexed])
+    sent = F.when(can_match("lower", [rule for rule, _, indexed in ranked if indexed]), F.col("text"))
+    joined = own.withColumn("lower", F.lower("text")).select("doc_id", everywhere.alias("everywhere"), sent.alias("text")) \
+        .join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
+    parts = [F.when(F.array_contains("kinds", rule.kind), _spans(rule, rank)).otherwise(none)
+             for rule, rank, indexed in ranked if indexed]
+    return joined.select("doc_id", F.array_sort(F.concat("everywhere", *parts)).alias("spans"))
