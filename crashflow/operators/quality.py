report_changes: shuffle whole reports only where a case was revised

Symptom: finding revisions wrote and read 261 MB of shuffle data for a table of 20 MB.
Evidence: the join with the revised cases sent all 606,001 reports with their 73 columns through a shuffle (247 MB), though only 3,000 cases were revised.
Fix: a bitmap of fixed size, in which the revised case ids are marked by hash, filters the reports before that shuffle. The ids themselves are still shuffled, never collected.
Effect: at 1 GB of input CPU 533 -> 335 s, shuffle 2.61 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 349 -> 101 MB; at 6 GB of input CPU 1306 -> 964 s, shuffle 15.66 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 45 -> 22 s, peak JVM execution memory of a task 387 -> 336 MB; with hot keys, at 1 GB of input CPU 511 -> 440 s, shuffle 2.61 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 349 -> 101 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashflow.functions.records import plain_decimal
 from crashflow.operators.extract import orphans
-from crashflow.operators.skew import shuffled
+from crashflow.operators.skew import may_be_among, shuffled
 
 
 def orphan_child_rows(parties: DataFrame, victims: DataFrame, collisions: DataFrame) -> DataFrame:
@@ -82,16 +82,19 @@ def version_changes(reports: DataFrame, key: str, date: str) -> DataFrame:
     """What later versions of a row changed: one row per later version of a ``key`` and changed column.
 
     Versions are the distinct rows of a key, in the order of their ``date``,
-    then of their other columns. Keys with a single version, by far the most,
-    are left out before whole rows are shuffled. Returns the key, version,
+    then of their other columns. Of keys with a single version, by far the most,
+    nearly all are left out before whole rows are shuffled. Returns the key, version,
     previous and own date, column_name, old_value and new_value as text.
     """
     order = [date, *[c for c in reports.columns if c not in (key, date)]]
     # The hash passes over nulls, so it also takes which columns are null.
     row = F.xxhash64(*order, *[F.col(c).isNull() for c in order])
-    revised = reports.select(key, row.alias("row")).groupBy(key).agg(
+    keyed = reports.where(F.col(key).isNotNull())
+    revised = keyed.select(key, row.alias("row")).groupBy(key).agg(
         F.min("row").alias("low"), F.max("row").alias("high")).where("low != high").select(key)
-    versions = reports.join(shuffled(revised), key, "left_semi").distinct()
+    # After a plain equality Spark would filter the other side too, and read the reports a third time for it.
+    versions = keyed.where(may_be_among(key, revised)).join(
+        shuffled(revised.select(F.col(key).alias("__revised"))), F.col(key).eqNullSafe(F.col("__revised")), "left_semi").distinct()
     along = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     pairs = versions.select(key, F.row_number().over(along).alias("version"), F.struct(*order).alias("new"),
                             F.lag(F.struct(*order)).over(along).alias("old")).where("version > 1")

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 
+# 64-bit words in which ``may_be_among`` marks keys: one megabyte, however many keys there are.
+WORDS = 1 << 17
+
 # Hot keys already found in this process, by (plan hash, key, share, fraction).
 # A stale entry can only make a join less balanced, never change its rows.
 _FOUND: dict[tuple, list] = {}
@@ -59,6 +62,23 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def may_be_among(key: str, keys: DataFrame) -> Column:
+    """Whether a row's ``key`` may be in the column of that name in ``keys``: true for all that are, and for few others.
+
+    As a filter before a shuffled join that keeps few of its rows, it spares
+    most others the shuffle. Each task gets a bitmap of a fixed size, in which
+    the hashes of the keys are marked, never the keys. With a million keys
+    about one in ten other rows passes, with tens of millions nearly all do.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(WORDS * 64))
+    word, bit = F.floor(place / 64).cast("int"), (place % 64).cast("int")
+    marks = keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bits"))
+    empty = keys.sparkSession.range(WORDS).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = marks.union(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return F.getbit(F.get(bitmap, word), bit) == 1
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
                 hot: list | None = None, buckets: int = 32, keep_salt: bool = False) -> DataFrame:
     """Equi-join on ``key`` with the rows of hot keys spread over ``buckets`` tasks.

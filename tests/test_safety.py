@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from shuffles import shuffled_bytes
 
 from crashflow.functions.records import plain_decimal
 from crashflow.operators.quality import version_changes
+from crashflow.operators.skew import may_be_among
 from crashflow.plans import quality
 
 
@@ -51,6 +53,23 @@ def test_versions_that_differ_in_nulls_and_numbers(spark):
                    ("A", 3, "2020", "2021", "b", None, "x"), ("A", 3, "2020", "2021", "mile", "1.0", "NaN")}
 
 
+def test_only_revised_reports_are_shuffled_whole(spark):
+    """Made-up reports with long texts, of which one was revised; reports without an id have no versions."""
+    text = F.repeat(F.col("id").cast("string"), F.lit(2000))
+    reports = spark.range(1000, 2000).select(F.col("id").cast("string"), F.lit("2020").alias("day"), text.alias("note"))
+    revised = spark.createDataFrame([("1000", "2021", "new"), (None, "2020", "a"), (None, "2021", "b")], "id string, day string, note string")
+    changes = version_changes(reports.union(revised), "id", "day")
+    assert shuffled_bytes(spark, changes) < 1000 * 8000 / 2
+    assert [tuple(r) for r in changes.collect()] == [("1000", 2, "2020", "2021", "note", "1000" * 2000, "new")]
+
+
+def test_every_key_may_be_among_the_keys(spark):
+    rows, keys = (spark.range(n).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k")) for n in (60_000, 20_000))
+    kept = rows.where(may_be_among("k", keys))
+    assert kept.intersect(keys).count() == 20_000 and kept.count() < 21_000
+    assert rows.where(may_be_among("k", keys.limit(0))).count() == 0
+
+
 def test_doubles_as_plain_text(spark):
     cases = {12.0: "12.0", 0.0001: "0.0001", 12345678.0: "12345678.0", 1.5e7: "15000000.0", -0.25: "-0.25", 1e300: "1.0E300"}
     frame = spark.createDataFrame([(x,) for x in cases], "x double")
