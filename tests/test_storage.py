@@ -57,12 +57,27 @@ def test_repeated_publishing_reads_only_what_is_new(spark, scratch):
     # The index answers for the messages it covers, and the topic for those after it.
     held = published_digests(spark, transport, "T", f"{scratch}/topics/_digests/T")
     assert held.agg(F.sum("n"), F.count("n")).first() == (3, 3)
+    # Counts go to the records' shuffle as they are stored, and nothing new means no new update.
+    assert "Exchange" not in held._jdf.queryExecution().executedPlan().toString()
+    assert len(complete_runs(spark, f"{scratch}/topics/_digests/T")) == 2
     publish_table(records("d", "d"), transport, "T")
     publish_new(records("d", "d", "d", "a"), transport, "T")
     keys = Counter(r[0] for r in read_topics(spark, transport, ["T"]).select(F.col("key").cast("string")).collect())
     assert keys == {"a": 1, "b": 1, "c": 1, "d": 3}
 
 
+def test_an_index_without_message_times_is_carried_on(spark, scratch):
+    transport, index = Transport("parquet", f"{scratch}/topics"), f"{scratch}/index"
+    records = spark.createDataFrame([("1", '{"x":1}'), ("1", '{"x":1}'), (None, None)], "key string, value string")
+    publish_new(records, transport, "T")
+    [reached] = read_topics(spark, transport, ["T"]).agg(F.unix_micros(F.max("timestamp"))).first()
+    published_digests(spark, transport, "T", f"{scratch}/made").select("digest", "n").write.parquet(f"{index}/{reached}")
+    for _ in range(2):
+        publish_new(records.union(records.limit(1)), transport, "T", index)
+        assert read_topics(spark, transport, ["T"]).count() == 4
+    assert len(complete_runs(spark, index)) == 2
+
+
 def test_a_repeated_run_makes_each_record_once(spark, scratch):
     made = spark.sparkContext.accumulator(0)
 
